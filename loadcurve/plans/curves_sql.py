@@ -267,9 +267,9 @@ SELECT city_code, tg_id, day_token, measure, meter_id, slot, slot_clock, value F
 
 BLANK_READING_COUNTS = "WITH " + CLASSIFIED_CTE + r"""
 SELECT topic, src_partition, src_offset, meter_id, measure,
-  CAST(len(list_filter(readings, x -> x = '')) AS INT) AS blanks,
-  CAST(len(list_filter(readings, x -> x <> '' AND NOT regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?'))) AS INT) AS non_numeric,
-  CAST(len(list_filter(readings, x -> regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?') AND CAST(x AS DOUBLE) = 0)) AS INT) AS zeros
+  CAST(len(list_filter(readings, lambda x: x = '')) AS INT) AS blanks,
+  CAST(len(list_filter(readings, lambda x: x <> '' AND NOT regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?'))) AS INT) AS non_numeric,
+  CAST(len(list_filter(readings, lambda x: regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(x AS DOUBLE) = 0)) AS INT) AS zeros
 FROM classified WHERE outcome = 'accepted'
 """
 
@@ -291,7 +291,7 @@ FROM classified WHERE outcome = 'accepted' GROUP BY 1, 2
 
 REBUILD_DAILY_CURVES = "WITH " + CELLS_CTE + r"""
 SELECT ym, city_code, tg_id, day_token, measure, qualifier AS meter_id,
-  list_transform(range(0, 96), i -> list_filter(list(struct_pack(slot := slot, value := value)) FILTER (WHERE slot IS NOT NULL), c -> c.slot = i)[1].value) AS readings,
+  list_transform(range(0, 96), lambda i: list_filter(list(struct_pack(slot := slot, value := value)) FILTER (WHERE slot IS NOT NULL), lambda c: c.slot = i)[1].value) AS readings,
   CAST(count(slot) AS INT) AS slots_present
 FROM current_wf GROUP BY ym, city_code, tg_id, day_token, measure, qualifier
 """
@@ -334,3 +334,15 @@ SELECT ym, row_key, family, map_from_entries(list(struct_pack(k := qualifier, v
        CAST(count(*) AS INT) AS entries
 FROM current GROUP BY ym, row_key, family
 """
+
+STREAM_UPSERT_EXISTING_STORE = "WITH " + CELLS_CTE + r""",
+both_sides AS (
+  SELECT DISTINCT ym, row_key, family, qualifier, value, arrival_ts, src_partition, src_offset FROM cell_store
+  UNION
+  SELECT ym, row_key, family, qualifier, value, arrival_ts, src_partition, src_offset FROM versions
+)
+SELECT ym, row_key, family, qualifier, value, arrival_ts, src_partition, src_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY ym, row_key, family, qualifier
+    ORDER BY arrival_ts DESC NULLS LAST, src_partition DESC NULLS LAST, src_offset DESC NULLS LAST,
+             value DESC NULLS LAST) AS rn FROM both_sides) WHERE rn = 1
+"""

@@ -147,7 +147,8 @@ class CellTable:
             month_cells = self.spark.read.schema(staged_schema).option("basePath", staging) \
                 .parquet(f"{staging}/ym={month}").drop("ym")
             (month_cells.withColumn("segment", F.lit(segment))
-                .write.mode("overwrite").partitionBy("segment")
+                .write.mode("overwrite").option("partitionOverwriteMode", "static")
+                .partitionBy("segment")
                 .parquet(f"{self.path}/ym={month}"))
         return closed
 
