@@ -76,3 +76,9 @@ def decode_measure(kind: Column, code: Column) -> Column:
         mapping = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in layout.codes.items()))
         return F.coalesce(F.try_element_at(mapping, code), code)
     return _by_kind(kind, label)
+
+
+def record_day(kind: Column, fields: Column) -> Column:
+    """The curve's own collection date from its header, or null when it is not a yyyy-MM-dd date."""
+    text = _by_kind(kind, lambda layout: F.get(fields, layout.date_field))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))

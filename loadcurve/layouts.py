@@ -24,6 +24,9 @@ class CurveLayout:
     table: str           # the metering database's curve table for this kind
     code_column: str     # that table's column with the curve's code
     codes: dict[str, str] = field(default_factory=dict)  # code text -> measure label
+    # 0-based header field holding the curve's own collection date (yyyy-MM-dd).
+    # The ingest does not read it; only the record-day backfill does.
+    date_field: int = 3
 
     @property
     def fields_needed(self) -> int:
@@ -38,10 +41,10 @@ VOLTAGE_CODES = {"0": "U0", "1": "UA", "2": "UB", "3": "UC"}
 
 # Markers in the order they are tried; the first one found wins.
 LAYOUTS: tuple[CurveLayout, ...] = (
-    CurveLayout("power", "E_MP_CURPHASE_CURVE", 5, 10, "power_curve_days", "data_type", POWER_CODES),
-    CurveLayout("voltage", "e_mp_vol_curve1", 2, 7, "voltage_curve_days", "phase_flag", VOLTAGE_CODES),
+    CurveLayout("power", "E_MP_CURPHASE_CURVE", 5, 10, "power_curve_days", "data_type", POWER_CODES, 2),
+    CurveLayout("voltage", "e_mp_vol_curve1", 2, 7, "voltage_curve_days", "phase_flag", VOLTAGE_CODES, 3),
     # Current curves share the voltage layout; their codes pass through.
-    CurveLayout("current", "e_mp_cur_curve1", 2, 7, "current_curve_days", "phase_flag", {}),
+    CurveLayout("current", "e_mp_cur_curve1", 2, 7, "current_curve_days", "phase_flag", {}, 3),
 )
 
 KINDS = tuple(layout.kind for layout in LAYOUTS)

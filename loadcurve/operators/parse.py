@@ -105,5 +105,6 @@ def parse_records(records: DataFrame) -> DataFrame:
         code.alias("code"),
         R.decode_measure(k, code).alias("measure"),
         R.readings(k, f).alias("readings"),
+        R.record_day(k, f).alias("record_day"),
         precheck.alias("precheck"),
     )

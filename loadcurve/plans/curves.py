@@ -219,3 +219,16 @@ def approx_meters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_kind_cell_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cross_kind_cell_collisions(cell_versions(spark, base_dir, with_kind=True))
+
+
+def backfill_with_record_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cell versions keyed by each curve's own collection day rather than the lookup's latest day.
+
+    The lookup still supplies meter, city and area; the day token comes from the
+    record's header date, falling back to the lookup day when that field is not a
+    date. Replaying history this way keeps older curves from overwriting newer ones.
+    """
+    from loadcurve.functions.time import day_token
+    classified = classified_messages(spark, base_dir)
+    own_day = F.coalesce(day_token(F.col("record_day")), F.col("day_token"))
+    return build_cells(classified.withColumn("day_token", own_day))

@@ -346,3 +346,13 @@ SELECT ym, row_key, family, qualifier, value, arrival_ts, src_partition, src_off
     ORDER BY arrival_ts DESC NULLS LAST, src_partition DESC NULLS LAST, src_offset DESC NULLS LAST,
              value DESC NULLS LAST) AS rn FROM both_sides) WHERE rn = 1
 """
+
+SOURCE_MESSAGE_STREAM = r"""
+SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, arrival_ts, msg_key, msg_value
+FROM curve_messages
+"""
+
+SINK_PUBLISH_RECORDS = r"""
+SELECT CAST(NULL AS BLOB) AS key, decode(msg_value) AS value FROM (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM curve_messages) WHERE msg_value IS NOT NULL
+"""

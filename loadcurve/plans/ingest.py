@@ -97,11 +97,13 @@ class IngestReport:
 def ingest_batch(spark: SparkSession, messages: DataFrame, lookup_source: LookupSource,
                  cells: CellTable, rejects_path: str, segment: str,
                  family: str = DEFAULT_FAMILY, dedupe: bool = True, restrict_lookup: bool = False,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> IngestReport:
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 on_classified: Callable[[DataFrame], None] | None = None) -> IngestReport:
     """Classify ``messages``, write rejects and cell versions, and report the outcome counts.
 
-    The classified batch is persisted once so that the two writes and the count
-    share one parse and one join.
+    The classified batch is persisted once so that the two writes, the count and
+    ``on_classified`` (for running totals) share one parse and one join. Nothing
+    is written for a batch without rejects or without cells.
     """
     classified = classify_messages(messages, lookup_source, dedupe=dedupe,
                                    restrict_lookup=restrict_lookup,
@@ -110,9 +112,12 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, lookup_source: Lookup
     try:
         counts = {r["outcome"]: r["n"] for r in
                   classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-        write_rejects(spark, classified, rejects_path, segment)
+        if sum(n for k, n in counts.items() if k != "accepted"):
+            write_rejects(spark, classified, rejects_path, segment)
         if counts.get("accepted", 0):
             cells.write(build_cells(classified, family=family), segment)
+        if on_classified is not None:
+            on_classified(classified)
     finally:
         classified.unpersist()
     return IngestReport(segment, counts)

@@ -28,6 +28,11 @@ class MeterTables:
     def path(self, name: str) -> str:
         return f"{self.base_dir.rstrip('/')}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A glob matching exactly the table's file or folder, usable as a file-stream source."""
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
