@@ -105,3 +105,52 @@ def _can_checkpoint(df: DataFrame) -> bool:
         return True
     except Exception:
         return False
+
+
+CURVE_ORDER = ["arrival_ts", "src_partition", "src_offset"]
+
+
+def winning_curves(curves: DataFrame, group: list[str], order: list[str] | None = None) -> DataFrame:
+    """The curves holding the greatest ``order`` within each ``group`` (ties all kept).
+
+    Every accepted curve writes all 96 slots of its group at once, so the latest
+    version of any of those cells comes from a latest curve. Choosing curves
+    first moves one row per message through the shuffle instead of 96 per
+    version. The group maximum is combined map-side, and the curves are matched
+    back on their group *and* their own position, so a group holding a large
+    share of all messages is still spread over many tasks. Group columns may be
+    null; they are matched null-safely.
+    """
+    order = order or CURVE_ORDER
+    best = F.max(F.struct(*order)).alias("_w")
+    winners = curves.groupBy(*group).agg(best) \
+        .select(*group, *[F.col(f"_w.{c}").alias(c) for c in order])
+    a, b = curves.alias("_a"), winners.alias("_b")
+    cond = [F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}")) for c in group] + \
+        [F.col(f"_a.{c}") == F.col(f"_b.{c}") for c in order]
+    return a.join(b, cond, "left_semi")
+
+
+def current_cells_from_curves(classified: DataFrame, family: str = DEFAULT_FAMILY,
+                              measures: list[str] | None = None) -> DataFrame:
+    """Current cells of the accepted curves, as last-write-wins over their cell versions gives them.
+
+    With ``measures``, only curves of those measures are unpivoted; a well-formed
+    key's last part is exactly its curve's measure, so this drops whole keys only.
+    """
+    acc = accepted(classified)
+    if measures is not None:
+        acc = acc.where(F.col("measure").isin(*measures))
+    prefix = F.concat(F.coalesce("city_code", F.lit("null")), F.lit("."),
+                      F.coalesce("tg_id", F.lit("null")), F.lit("."),
+                      F.coalesce("day_token", F.lit("null")))
+    suffix = F.concat(F.lit("."), F.coalesce("measure", F.lit("null")))
+    curves = acc.select(year_month(F.col("arrival_ts")).alias("ym"), prefix.alias("_prefix"),
+                        suffix.alias("_suffix"), F.col("meter_id").alias("qualifier"),
+                        *CURVE_ORDER, "readings")
+    chosen = winning_curves(curves, ["ym", "_prefix", "_suffix", "qualifier"])
+    slots = chosen.select("ym", "_prefix", "_suffix", "qualifier", *CURVE_ORDER,
+                          F.posexplode("readings").alias("slot", "value"))
+    cells = slots.select("ym", F.concat("_prefix", slot_clock(F.col("slot")), "_suffix").alias("row_key"),
+                         F.lit(family).alias("family"), "qualifier", "value", *CURVE_ORDER)
+    return latest_versions(cells)

@@ -11,14 +11,16 @@ from loadcurve.operators.lookup import LOOKUP_COLUMNS
 
 
 def classify_outcomes(parsed: DataFrame, lookup: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      lookup_rows_bound: int | None = None) -> DataFrame:
     """Left-join parsed records to the lookup and settle each outcome.
 
     The join happens before any reading is unpivoted, so it moves one row per
     message, not 96.
     """
     look = lookup.select(*LOOKUP_COLUMNS).withColumn("_matched", F.lit(True))
-    joined = join_by_point(parsed, look, "left", max_broadcast_rows=max_broadcast_rows)
+    joined = join_by_point(parsed, look, "left", max_broadcast_rows=max_broadcast_rows,
+                           lookup_rows_bound=lookup_rows_bound)
     outcome = F.coalesce(F.col("precheck"),
                          F.when(F.col("_matched").isNull(), F.lit("unmatched")),
                          F.lit(ACCEPTED))

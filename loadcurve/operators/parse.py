@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions import records as R
-from loadcurve.layouts import MIN_FIELDS
 from loadcurve.schemas import POSITION
+from loadcurve.layouts import MIN_FIELDS
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, kafka_partition, kafka_offset): a message landed twice counts once."""
+    """One row per (topic, kafka_partition, kafka_offset): a message landed twice counts once.
+
+    Copies are combined map-side before the shuffle on the three position columns.
+    """
     return messages.dropDuplicates(POSITION)
 
 

@@ -14,7 +14,8 @@ from loadcurve.functions.time import slot_clock, slot_end
 from loadcurve.layouts import ACCEPTED
 from loadcurve.operators import parse as P
 from loadcurve.operators import reports
-from loadcurve.operators.cells import build_cells, latest_versions, unpivot_curve_readings
+from loadcurve.operators.cells import (build_cells, current_cells_from_curves, unpivot_curve_readings,
+                                       winning_curves)
 from loadcurve.operators.lookup import (build_point_lookup, derive_city_and_day,
                                         distinct_lookup_rows, join_point_lookup)
 from loadcurve.operators.outcome import enriched_curves, record_outcomes
@@ -180,17 +181,20 @@ def cell_versions(spark: SparkSession, base_dir: str, with_kind: bool = False) -
     return build_cells(classified_messages(spark, base_dir), extra=["kind"] if with_kind else None)
 
 
-def current_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_versions(cell_versions(spark, base_dir))
+def current_cells(spark: SparkSession, base_dir: str, measures: list[str] | None = None) -> DataFrame:
+    """Current cells a backfill of the landing table leaves, choosing latest curves before unpivoting."""
+    return current_cells_from_curves(classified_messages(spark, base_dir), measures=measures)
 
 
 def voltage_area_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest voltage reading per area, day, phase, meter and slot, across arrival months."""
     acc = classified_messages(spark, base_dir).where(
         (F.col("outcome") == ACCEPTED) & (F.col("kind") == "voltage"))
-    slots = unpivot_curve_readings(acc, keep=["city_code", "tg_id", "day_token", "measure",
-                                              "meter_id", "arrival_ts", "src_partition",
-                                              "src_offset"])
-    key = ["city_code", "tg_id", "day_token", "measure", "meter_id", "slot"]
+    group = ["city_code", "tg_id", "day_token", "measure", "meter_id"]
+    chosen = winning_curves(acc.select(*group, "arrival_ts", "src_partition", "src_offset", "readings"),
+                            group)
+    slots = unpivot_curve_readings(chosen, keep=group + ["arrival_ts", "src_partition", "src_offset"])
+    key = group + ["slot"]
     best = F.max(F.struct("arrival_ts", "src_partition", "src_offset", "value")).alias("_v")
     return slots.groupBy(*key).agg(best).select(
         "city_code", "tg_id", "day_token", "measure", "meter_id", "slot",
@@ -202,15 +206,17 @@ def rebuild_daily_curves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_slot_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.area_slot_load(current_cells(spark, base_dir))
+    current = current_cells(spark, base_dir, measures=[reports.ACTIVE_POWER_MEASURE])
+    return reports.area_slot_load(current)
 
 
 def voltage_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.voltage_daily_extremes(current_cells(spark, base_dir))
+    return reports.voltage_daily_extremes(current_cells(spark, base_dir, measures=reports.VOLTAGE_MEASURES))
 
 
 def approx_voltage_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.approx_voltage_percentiles(current_cells(spark, base_dir))
+    current = current_cells(spark, base_dir, measures=reports.VOLTAGE_MEASURES)
+    return reports.approx_voltage_percentiles(current)
 
 
 def approx_meters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:

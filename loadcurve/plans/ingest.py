@@ -19,7 +19,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from loadcurve.functions.time import year_month
-from loadcurve.layouts import DEFAULT_FAMILY
+from loadcurve.layouts import DEFAULT_FAMILY, KINDS
 from loadcurve.operators.cells import build_cells
 from loadcurve.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from loadcurve.operators.lookup import build_point_lookup
@@ -59,9 +59,13 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
     """Every distinct message parsed and settled: accepted or its first reject reason."""
     parsed = parse_records(project_message_value(messages, dedupe=dedupe))
     only = parsed if restrict_lookup else None
-    lookup = build_point_lookup(lookup_source.headers(), lookup_source.points(),
-                                lookup_source.sites(), only_points=only)
-    return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows)
+    points = lookup_source.points()
+    lookup = build_point_lookup(lookup_source.headers(), points, lookup_source.sites(), only_points=only)
+    # One lookup row per kind and registered point at most: a bound known from the
+    # registry's row count alone (Parquet answers it from file footers).
+    bound = len(KINDS) * points.count()
+    return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows,
+                             lookup_rows_bound=bound)
 
 
 def write_rejects(spark: SparkSession, classified: DataFrame, path: str, segment: str) -> None:

@@ -163,8 +163,8 @@ def batch_ingest_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill the whole landing table into a new cell table and read the versions back."""
     run = new_run_dir(spark, "backfill")
     table = CellTable(spark, f"{run}/cells")
-    _ingest_into(spark, base_dir, table, f"{run}/rejects")
-    return table.versions()
+    report = _ingest_into(spark, base_dir, table, f"{run}/rejects")
+    return table.segment_versions(report.segment)
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ class CellTable:
             .parquet(self.path))
 
     def import_cells(self, cells: DataFrame, segment: str = "import-000000000000") -> None:
-        """Copy existing cell versions (such as another store's export) into the table."""
-        self.write(cells, segment)
+        """Copy existing cell versions (such as another store's export) into the table, once each."""
+        self.write(conform_cells(cells).distinct(), segment)
 
     def bulk_load(self, bulk: DataFrame, load_time, segment: str | None = None,
                   rejects_path: str | None = None) -> int:
@@ -86,7 +86,7 @@ class CellTable:
             F.coalesce(F.col("family"), F.lit(DEFAULT_FAMILY)).alias("family"),
             "qualifier", "value", version_ts.alias("arrival_ts"),
             F.lit(None).cast("int").alias("src_partition"),
-            F.lit(None).cast("bigint").alias("src_offset"))
+            F.lit(None).cast("bigint").alias("src_offset")).distinct()
         self.write(good, segment)
         bad = src.where(F.col("value").isNull())
         if rejects_path:
@@ -112,9 +112,18 @@ class CellTable:
         return reader.parquet(self.path)
 
     def versions(self, months: list[str] | None = None) -> DataFrame:
-        """Every distinct stored version: a version written twice appears once."""
+        """Every distinct stored version: a version written twice appears once.
+
+        Each write stores a version at most once, so repeats can only come from
+        two segments holding the same version (a replay by another writer, or an
+        import overlapping an ingest); the distinct covers that case.
+        """
         return self.stored(months).select(*CELL_COLUMNS).distinct()
 
+    def segment_versions(self, segment: str) -> DataFrame:
+        """The versions one write stored; unique by construction, so no distinct is needed."""
+        return self.stored().where(F.col("segment") == segment).select(*CELL_COLUMNS)
+
     def months(self) -> list[str]:
         """Month partitions present, from the folder listing (no data is read)."""
         if not self.exists():
