@@ -9,6 +9,7 @@ from loadcurve.functions.keys import build_row_key, parse_row_key
 from loadcurve.functions.time import slot_clock, slot_end, year_month
 from loadcurve.layouts import ACCEPTED, DEFAULT_FAMILY
 from loadcurve.schemas import CELL_COLUMNS, CELL_KEY, VERSION_ORDER
+from loadcurve.session import stage_table
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -18,7 +19,10 @@ def accepted(classified: DataFrame) -> DataFrame:
 def unpivot_curve_readings(curves: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Exactly 96 rows per curve, one per slot, reading text untouched."""
     cols = keep if keep is not None else [c for c in curves.columns if c != "readings"]
-    return curves.select(*cols, F.posexplode("readings").alias("slot", "value"))
+    # Accepted curves always hold 96 readings, so the outer form yields the same rows;
+    # unlike the inner form it adds no inferred filter that Catalyst would push below
+    # the parse projection (which would split each record again).
+    return curves.select(*cols, F.posexplode_outer("readings").alias("slot", "value"))
 
 
 def derive_slot_time(readings: DataFrame, day_col: str = "day") -> DataFrame:
@@ -110,7 +114,8 @@ def _can_checkpoint(df: DataFrame) -> bool:
 CURVE_ORDER = ["arrival_ts", "src_partition", "src_offset"]
 
 
-def winning_curves(curves: DataFrame, group: list[str], order: list[str] | None = None) -> DataFrame:
+def winning_curves(curves: DataFrame, group: list[str], order: list[str] | None = None,
+                   stage: bool = True) -> DataFrame:
     """The curves holding the greatest ``order`` within each ``group`` (ties all kept).
 
     Every accepted curve writes all 96 slots of its group at once, so the latest
@@ -119,9 +124,13 @@ def winning_curves(curves: DataFrame, group: list[str], order: list[str] | None
     version. The group maximum is combined map-side, and the curves are matched
     back on their group *and* their own position, so a group holding a large
     share of all messages is still spread over many tasks. Group columns may be
-    null; they are matched null-safely.
+    null; they are matched null-safely. With ``stage`` the curves are written
+    once to the shared folder so both sides of the match read them instead of
+    recomputing them.
     """
     order = order or CURVE_ORDER
+    if stage:
+        curves = stage_table(curves, "curves")
     best = F.max(F.struct(*order)).alias("_w")
     winners = curves.groupBy(*group).agg(best) \
         .select(*group, *[F.col(f"_w.{c}").alias(c) for c in order])
@@ -150,7 +159,7 @@ def current_cells_from_curves(classified: DataFrame, family: str = DEFAULT_FAMIL
                         *CURVE_ORDER, "readings")
     chosen = winning_curves(curves, ["ym", "_prefix", "_suffix", "qualifier"])
     slots = chosen.select("ym", "_prefix", "_suffix", "qualifier", *CURVE_ORDER,
-                          F.posexplode("readings").alias("slot", "value"))
+                          F.posexplode_outer("readings").alias("slot", "value"))
     cells = slots.select("ym", F.concat("_prefix", slot_clock(F.col("slot")), "_suffix").alias("row_key"),
                          F.lit(family).alias("family"), "qualifier", "value", *CURVE_ORDER)
     return latest_versions(cells)

@@ -105,3 +105,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def stage_table(df, label: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where one intermediate result feeds two branches of a plan: the branches
+    read the staged files instead of recomputing it, and the files survive the
+    loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -57,7 +57,7 @@ class RunningTotals:
         if earlier:
             previous = self.spark.read.parquet(self._version_path(earlier[-1])).select(*cols)
             merged = previous.unionByName(merged)
-        self._merge(merged).coalesce(1).write.mode("overwrite").parquet(self._version_path(batch_id))
+        self._merge(merged).write.mode("overwrite").parquet(self._version_path(batch_id))
 
     def current(self, schema=None) -> DataFrame:
         """The latest complete version; empty when no batch has been counted."""

@@ -12,6 +12,7 @@ from loadcurve.schemas import MESSAGE_SCHEMA
 
 
 def _record(point="1", marker="e_mp_vol_curve1", code="1", readings=None, extra=""):
+    """A voltage curve record made up for the test (variants are deliberately broken)."""
     readings = readings if readings is not None else ["245.00"] * 96
     return "|".join([point, marker, code, "0", "0", "0", "0"] + readings) + extra
 

@@ -41,3 +41,15 @@ def test_meter_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(qualifier), EqualTo(qualifier,3100000000001)]" in plan
     assert df.where(F.lit(True)).count() == 0
+
+
+def test_each_record_is_split_once(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    for df in (curves.cell_versions(spark, base), curves.unpivot_curve_readings_job(spark, base),
+               curves.classify_record_outcome(spark, base)):
+        assert _plan(df).count("split(") == 1
+
+
+def test_current_cells_read_staged_curves_not_messages(spark, data_dir):
+    plan = _plan(curves.current_cells(spark, os.path.join(data_dir, "sf0.001")))
+    assert "curve_messages" not in plan and plan.count("split(") == 0
