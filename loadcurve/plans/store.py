@@ -103,9 +103,10 @@ def get_cell(spark: SparkSession, base_dir: str, ym: str | None = None, row_key:
 
 
 def read_cell(table: CellTable, ym: str, row_key: str, qualifier: str, family: str = "data") -> DataFrame:
-    month = table.versions([ym]).where(
+    month = table.stored([ym]).where(
         (F.col("row_key") == row_key) & (F.col("qualifier") == qualifier) & (F.col("family") == family))
-    return latest_versions(month).select("ym", "row_key", "family", "qualifier", "value", "arrival_ts")
+    return latest_versions(month.select(*CELL_COLUMNS)).select("ym", "row_key", "family", "qualifier",
+                                                               "value", "arrival_ts")
 
 
 def area_day_wide_rows(spark: SparkSession, base_dir: str, city: str | None = None,
@@ -179,7 +180,7 @@ def sink_upsert_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge a backfill of the landing table into a copy of ``cell_store``; read the current cells."""
     table = imported_table(spark, base_dir)
     _ingest_into(spark, base_dir, table, f"{table.path}-rejects")
-    return latest_versions(table.versions())
+    return table.current()
 
 
 def compact_closed_months(spark: SparkSession, base_dir: str,
@@ -195,4 +196,4 @@ def sink_bulk_load_cells(spark: SparkSession, base_dir: str, load_time=BULK_LOAD
     table = fresh_table(spark, "bulk")
     table.bulk_load(MeterTables(spark, base_dir).bulk_cells(), load_time,
                     rejects_path=f"{table.path}-rejects")
-    return latest_versions(table.versions())
+    return table.current()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loadcurve.operators.cells import group_wide_rows, latest_versions
+from loadcurve.operators.cells import group_wide_rows
 from loadcurve.operators.parse import project_message_value
 from loadcurve.plans.ingest import LookupSource
 from loadcurve.schemas import MESSAGE_SCHEMA, POSITION
@@ -60,12 +60,12 @@ def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable |
 
 def stream_ingest_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     _, table = run_ingest_stream(spark, base_dir)
-    return latest_versions(table.versions())
+    return table.current()
 
 
 def stream_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     _, table = run_ingest_stream(spark, base_dir)
-    return group_wide_rows(latest_versions(table.versions()))
+    return group_wide_rows(table.current())
 
 
 def stream_upsert_existing_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_upsert_existing_store(spark: SparkSession, base_dir: str) -> DataFram
     table = CellTable(spark, new_run_dir(spark, "existing-store"))
     table.import_cells(conform_cells(MeterTables(spark, base_dir).cell_store()))
     run_ingest_stream(spark, base_dir, table=table)
-    return latest_versions(table.versions())
+    return table.current()
 
 
 def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,4 +128,4 @@ def publish_and_reingest(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{new_run_dir(spark, 'topic')}/{TOPIC}"
     _publish_landed(spark, base_dir, folder)
     _, table = run_ingest_stream(spark, base_dir, source=folder)
-    return latest_versions(table.versions())
+    return table.current()

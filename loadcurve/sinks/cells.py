@@ -120,6 +120,12 @@ class CellTable:
         """
         return self.stored(months).select(*CELL_COLUMNS).distinct()
 
+    def current(self, months: list[str] | None = None) -> DataFrame:
+        """Current cells: last write wins per cell. Exact repeats of a version need no
+        separate distinct, since they cannot change a maximum; one shuffle in all."""
+        from loadcurve.operators.cells import latest_versions
+        return latest_versions(self.stored(months).select(*CELL_COLUMNS))
+
     def segment_versions(self, segment: str) -> DataFrame:
         """The versions one write stored; unique by construction, so no distinct is needed."""
         return self.stored().where(F.col("segment") == segment).select(*CELL_COLUMNS)

@@ -97,8 +97,10 @@ def start_ingest_stream(messages: DataFrame, lookup_source: LookupSource, cells:
         batch = batch.persist()
         try:
             hook = (lambda c: _update_totals(c, totals_dir, batch_id)) if totals_dir else None
+            # Positions are already unique when the state store removed repeats.
             report = ingest_batch(spark, batch, lookup_source, cells, rejects_path,
-                                  segment_name(writer, batch_id), family=family, dedupe=True,
+                                  segment_name(writer, batch_id), family=family,
+                                  dedupe=not dedupe_across_batches,
                                   restrict_lookup=restrict_lookup, on_classified=hook)
         finally:
             batch.unpersist()
