@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +17,15 @@ def join_by_point(records: DataFrame, lookup: DataFrame, how: str = "left",
                   lookup_rows_bound: int | None = None) -> DataFrame:
     """Join records to a lookup that holds at most one row per (kind, point_id).
 
-    The lookup's size is checked first: ``lookup_rows_bound`` is a proven upper
-    bound when the caller has one (for example three kinds times the point
-    registry's row count); otherwise the lookup is materialized and counted.
-    Under ``max_broadcast_rows`` it is broadcast, so the records are never
-    shuffled. Above it, both sides are salted: each record picks one of
-    ``salt_buckets`` buckets from its message position and the lookup is copied
-    into every bucket, so a point that sends a large share of all messages is
-    spread over many tasks.
+    The lookup is broadcast only under a proven size: ``lookup_rows_bound`` when
+    the caller has one (for example three kinds times the point registry's row
+    count), otherwise the lookup's counted rows. Broadcasting never shuffles the
+    records. Above ``max_broadcast_rows`` both sides are salted: each record
+    picks one of ``salt_buckets`` buckets from its message position and the
+    lookup is copied into every bucket, so a point that sends a large share of
+    all messages is spread over many tasks.
     """
-    if lookup_rows_bound is not None and lookup_rows_bound <= max_broadcast_rows:
-        return records.join(F.broadcast(lookup), ["kind", "point_id"], how)
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lookup.count()
+    rows = lookup_rows_bound if lookup_rows_bound is not None else lookup.count()
     if rows <= max_broadcast_rows:
         return records.join(F.broadcast(lookup), ["kind", "point_id"], how)
     salt = F.pmod(F.xxhash64("topic", "src_partition", "src_offset"), F.lit(salt_buckets))

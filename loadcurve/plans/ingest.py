@@ -64,6 +64,9 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
     # One lookup row per kind and registered point at most: a bound known from the
     # registry's row count alone (Parquet answers it from file footers).
     bound = len(KINDS) * points.count()
+    if restrict_lookup:
+        # A micro-batch's lookup also has at most one row per point of the batch.
+        bound = min(bound, parsed.select("kind", "point_id").distinct().count())
     return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows,
                              lookup_rows_bound=bound)
 

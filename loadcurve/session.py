@@ -21,6 +21,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster, on top of the recommended ones: start with many
+# shuffle partitions and let adaptive execution merge them to about 256 MB each;
+# read Parquet in 256 MB splits; keep streaming state (the seen message
+# positions) in RocksDB on local disks rather than on the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "loadcurve",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
