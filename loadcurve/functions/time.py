@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadcurve.layouts import SLOT_MINUTES
+from loadcurve.layouts import READINGS_PER_CURVE, SLOT_MINUTES
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -32,10 +32,22 @@ def slot_minutes(slot: Column) -> Column:
     return (slot + 1) * SLOT_MINUTES
 
 
+def _clock_text(slot: int) -> str:
+    minutes = (slot + 1) * SLOT_MINUTES
+    return f"{minutes // 60:02d}{minutes % 60:02d}00"
+
+
+# Clock text of every slot, by the rule above: 001500, 003000, ..., 240000.
+SLOT_CLOCKS = tuple(_clock_text(i) for i in range(READINGS_PER_CURVE))
+
+
 def slot_clock(slot: Column) -> Column:
-    """End of the slot's quarter hour as ``HHmm00``: 001500 for slot 0, 240000 for slot 95."""
-    m = slot_minutes(slot)
-    return F.format_string("%02d%02d00", (m / 60).cast("int"), m % 60)
+    """End of the slot's quarter hour as ``HHmm00``: 001500 for slot 0, 240000 for slot 95.
+
+    Read from a constant array, so the per-cell cost is an index, not a format call;
+    null for a slot outside 0..95.
+    """
+    return F.get(F.array(*[F.lit(c) for c in SLOT_CLOCKS]), slot)
 
 
 def slot_end(day: Column, slot: Column) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.keys import build_row_key, parse_row_key
+from loadcurve.functions.keys import parse_row_key
 from loadcurve.functions.time import slot_clock, slot_end, year_month
 from loadcurve.layouts import ACCEPTED, DEFAULT_FAMILY
 from loadcurve.schemas import CELL_COLUMNS, CELL_KEY, VERSION_ORDER
@@ -31,24 +31,34 @@ def derive_slot_time(readings: DataFrame, day_col: str = "day") -> DataFrame:
         .withColumn("slot_end", slot_end(F.col(day_col), F.col("slot")))
 
 
+def key_parts(city_code: Column, tg_id: Column, day_token: Column, measure: Column):
+    """The parts of a row key around the slot clock: ``city.area.<day token>`` and ``.measure``."""
+    null = F.lit("null")
+    prefix = F.concat(F.coalesce(city_code, null), F.lit("."), F.coalesce(tg_id, null), F.lit("."),
+                      F.coalesce(day_token, null))
+    suffix = F.concat(F.lit("."), F.coalesce(measure, null))
+    return prefix, suffix
+
+
 def build_cells(classified: DataFrame, family: str = DEFAULT_FAMILY,
                 extra: list[str] | None = None) -> DataFrame:
     """Cell versions of the accepted curves: 96 per curve.
 
     The row key is city, area, day token plus slot clock, and measure; the
     qualifier is the meter and the version is routed to the month of its arrival.
+    Everything shared by a curve's 96 cells (month, key prefix and suffix) is
+    computed once per curve before the unpivot.
     """
-    keep = ["arrival_ts", "src_partition", "src_offset", "meter_id", "city_code", "tg_id",
-            "day_token", "measure"] + list(extra or [])
-    exploded = unpivot_curve_readings(accepted(classified), keep=keep)
-    key = build_row_key(F.col("city_code"), F.col("tg_id"), F.col("day_token"),
-                        slot_clock(F.col("slot")), F.col("measure"))
-    return exploded.select(
-        year_month(F.col("arrival_ts")).alias("ym"),
-        key.alias("row_key"),
-        F.lit(family).alias("family"),
-        F.col("meter_id").alias("qualifier"),
-        "value", "arrival_ts", "src_partition", "src_offset", *(extra or []))
+    extra = list(extra or [])
+    prefix, suffix = key_parts(F.col("city_code"), F.col("tg_id"), F.col("day_token"), F.col("measure"))
+    curves = accepted(classified).select(
+        year_month(F.col("arrival_ts")).alias("ym"), prefix.alias("_prefix"), suffix.alias("_suffix"),
+        F.col("meter_id").alias("qualifier"), "arrival_ts", "src_partition", "src_offset", "readings",
+        *extra)
+    exploded = unpivot_curve_readings(curves, keep=[c for c in curves.columns if c != "readings"])
+    key = F.concat("_prefix", slot_clock(F.col("slot")), "_suffix")
+    return exploded.select("ym", key.alias("row_key"), F.lit(family).alias("family"), "qualifier",
+                           "value", "arrival_ts", "src_partition", "src_offset", *extra)
 
 
 def latest_versions(versions: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -150,10 +160,7 @@ def current_cells_from_curves(classified: DataFrame, family: str = DEFAULT_FAMIL
     acc = accepted(classified)
     if measures is not None:
         acc = acc.where(F.col("measure").isin(*measures))
-    prefix = F.concat(F.coalesce("city_code", F.lit("null")), F.lit("."),
-                      F.coalesce("tg_id", F.lit("null")), F.lit("."),
-                      F.coalesce("day_token", F.lit("null")))
-    suffix = F.concat(F.lit("."), F.coalesce("measure", F.lit("null")))
+    prefix, suffix = key_parts(F.col("city_code"), F.col("tg_id"), F.col("day_token"), F.col("measure"))
     curves = acc.select(year_month(F.col("arrival_ts")).alias("ym"), prefix.alias("_prefix"),
                         suffix.alias("_suffix"), F.col("meter_id").alias("qualifier"),
                         *CURVE_ORDER, "readings")
