@@ -1,6 +1,6 @@
 """Jobs over the cell table: scans, point and range reads, reports and maintenance.
 
-Read jobs take the stored versions of ``cell_store``; jobs whose contract is
+Read jobs take the stored versions of ``cell_store``; jobs whose purpose is
 about partitions (point reads, month scans, merges, compaction, bulk loads)
 first copy ``cell_store`` into a month-partitioned cell table in the shared
 folder and then work on that table.
