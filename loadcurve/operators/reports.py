@@ -244,13 +244,19 @@ def cross_kind_cell_collisions(versions_with_kind: DataFrame) -> DataFrame:
         .where(F.col("_kinds") >= 2).drop("_kinds")
 
 
+def _wall_clock(value) -> Column:
+    """A timestamp without zone from text or a naive datetime, independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def cells_in_time_range(current: DataFrame, start, end) -> DataFrame:
     """Current cells whose slot ends in [start, end), decoding the day token inside each key."""
     parsed = well_formed_cells(current).where(F.col("slot").isNotNull())
     day = token_date(F.col("day_token"))
     ends = slot_end(day, F.col("slot"))
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = _wall_clock(start)
+    hi = _wall_clock(end)
     return parsed.withColumn("slot_end", ends).where(
         F.col("slot_end").isNotNull() & (F.col("slot_end") >= lo) & (F.col("slot_end") < hi)) \
         .select("ym", "row_key", "family", "qualifier", "value", "slot_end")

@@ -84,3 +84,17 @@ def test_job_matches_reference_sql(spark, data_dir, connections, folder, name):
     df = fn(spark, os.path.join(data_dir, folder))
     only_spark, only_sql, n_spark, n_sql = diff(df, connections[folder], sql)
     assert not only_spark and not only_sql, (name, n_spark, n_sql, only_spark, only_sql)
+
+
+@pytest.mark.parametrize("name", ["build_point_lookup", "ingest_daily_volume", "batch_ingest_curves",
+                                  "derive_slot_time", "sink_bulk_load_cells", "cells_in_time_range"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, connections, name):
+    fn, sql = JOBS[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = fn(spark, os.path.join(data_dir, "odd"))
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        only_spark, only_sql, _, _ = diff(df, connections["odd"], sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not only_spark and not only_sql, (name, only_spark, only_sql)
