@@ -92,8 +92,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, connect
     fn, sql = JOBS[name]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
+        # Rows are collected while the other zone is set; Python renders instants in its own zone.
         df = fn(spark, os.path.join(data_dir, "odd"))
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
         only_spark, only_sql, _, _ = diff(df, connections["odd"], sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
