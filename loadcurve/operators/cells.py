@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.keys import parse_row_key
@@ -101,8 +101,8 @@ def key_positions(current: DataFrame) -> DataFrame:
         .withColumn("_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_id", 33)) \
         .withColumn("_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
-    ordered = ordered.checkpoint(eager=True) if _can_checkpoint(current) else ordered.cache()
-    from pyspark.sql import Window
+    # Staged once, so the ids are fixed and the sort is not repeated for the counts.
+    ordered = stage_table(ordered, "key-order")
     stats = ordered.groupBy("ym", "_part").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("ym").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -112,15 +112,6 @@ def key_positions(current: DataFrame) -> DataFrame:
         .drop("_id", "_part", "_idx", "_first", "_offset")
 
 
-def _can_checkpoint(df: DataFrame) -> bool:
-    try:
-        from loadcurve.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(df.sparkSession)
-        return True
-    except Exception:
-        return False
-
-
 CURVE_ORDER = ["arrival_ts", "src_partition", "src_offset"]
 
 

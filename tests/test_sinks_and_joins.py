@@ -62,3 +62,22 @@ def test_bulk_load_keeps_bytes_and_rejects_null_values(spark):
     assert rows == {("202606", "q1"): "1.0", ("202604", "Q1"): "2.0", ("202604", " q1"): "",
                     ("202604", "q１"): "4.0"}
     assert table.stored().count() == 4
+
+
+def test_key_positions_across_many_partitions(spark):
+    from loadcurve.operators.cells import key_positions
+    # Made-up cells in two months with keys that sort differently as bytes and as numbers.
+    keys = [f"{d}.area.{i}" for d in ("2", "10", "B", "a", "é") for i in range(60)]
+    rows = [(ym, k, "data", q, "v") for ym in ("202603", "202604") for k in keys for q in ("Q", "q")]
+    cells = spark.createDataFrame(rows, "ym string, row_key string, family string, qualifier string, value string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r["ym"], r["row_key"], r["qualifier"]): r["pos"] for r in key_positions(cells).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for ym in ("202603", "202604"):
+        ordered = sorted(((r[1], r[3]) for r in rows if r[0] == ym),
+                         key=lambda kq: (kq[0].encode("utf-8"), kq[1].encode("utf-8")))
+        assert [got[(ym, k, q)] for k, q in ordered] == list(range(1, len(ordered) + 1))
