@@ -32,6 +32,7 @@ RANGE_END = dt.datetime(2026, 3, 11, 12, 0, 0)
 
 
 def stored_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored cell versions of ``cell_store`` with the cell columns and types."""
     return conform_cells(MeterTables(spark, base_dir).cell_store())
 
 
@@ -77,18 +78,22 @@ def pick_month(spark: SparkSession, base_dir: str) -> str:
 # -- reads -----------------------------------------------------------------------
 
 def scan_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct stored version, all of them, not only the current one."""
     return reports.scan_cells(stored_cells(spark, base_dir))
 
 
 def latest_cell_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current state of the cell table: per cell, the last version written."""
     return latest_versions(stored_cells(spark, base_dir))
 
 
 def group_wide_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current cells gathered into one sparse row per row key, with an entry per meter."""
     return group_wide_rows(latest_cell_version(spark, base_dir))
 
 
 def sort_cells_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current cells of each month with their position in the table's byte-wise key order."""
     return key_positions(latest_cell_version(spark, base_dir)) \
         .select("ym", "pos", "row_key", "family", "qualifier", "value")
 
@@ -103,6 +108,7 @@ def get_cell(spark: SparkSession, base_dir: str, ym: str | None = None, row_key:
 
 
 def read_cell(table: CellTable, ym: str, row_key: str, qualifier: str, family: str = "data") -> DataFrame:
+    """The current value of one cell, reading only its month's folder."""
     month = table.stored([ym]).where(
         (F.col("row_key") == row_key) & (F.col("qualifier") == qualifier) & (F.col("family") == family))
     return latest_versions(month.select(*CELL_COLUMNS)).select("ym", "row_key", "family", "qualifier",
@@ -135,19 +141,23 @@ def meter_cells(spark: SparkSession, base_dir: str, qualifier: str | None = None
 
 
 def parse_row_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct row key split back into its parts, free-form keys flagged."""
     keys = stored_cells(spark, base_dir).select("row_key").distinct()
     return parse_row_keys(keys)
 
 
 def overwritten_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells written more than once, how often, and whether the last write changed the reading."""
     return reports.overwritten_cells(stored_cells(spark, base_dir))
 
 
 def cell_versions_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of each month table: versions, current cells, wide rows, meters and write span."""
     return reports.cell_versions_per_month(stored_cells(spark, base_dir))
 
 
 def cells_in_time_range(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """Current cells whose slot ends inside a wall-clock window, decoding day tokens in the keys."""
     return reports.cells_in_time_range(latest_cell_version(spark, base_dir), start, end)
 
 

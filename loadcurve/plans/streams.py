@@ -59,11 +59,13 @@ def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable |
 
 
 def stream_ingest_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landing table through the ingest and return the table's current cells."""
     _, table = run_ingest_stream(spark, base_dir)
     return table.current()
 
 
 def stream_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landing table through the ingest and read the table as wide rows."""
     _, table = run_ingest_stream(spark, base_dir)
     return group_wide_rows(table.current())
 
@@ -77,16 +79,19 @@ def stream_upsert_existing_store(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running rejected-message counts per kind and reason, as left after the stream."""
     run, _ = run_ingest_stream(spark, base_dir, totals=True)
     return reject_totals(spark, f"{run}/totals/rejects").current(REJECT_COUNTS_SCHEMA)
 
 
 def stream_cells_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running accepted-message and cell-version counts per month table."""
     run, _ = run_ingest_stream(spark, base_dir, totals=True)
     return month_totals(spark, f"{run}/totals/months").current(MONTH_COUNTS_SCHEMA)
 
 
 def stream_unmatched_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running watch list of points whose curves find no meter in the lookup."""
     run, _ = run_ingest_stream(spark, base_dir, totals=True)
     return unmatched_totals(spark, f"{run}/totals/unmatched").current(UNMATCHED_SCHEMA)
 
