@@ -19,7 +19,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from loadcurve.functions.time import year_month
-from loadcurve.layouts import DEFAULT_FAMILY, KINDS
+from loadcurve.layouts import ACCEPTED, DEFAULT_FAMILY, KINDS
 from loadcurve.operators.cells import build_cells
 from loadcurve.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from loadcurve.operators.lookup import build_point_lookup
@@ -115,6 +115,11 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, lookup_source: Lookup
     classified = classify_messages(messages, lookup_source, dedupe=dedupe,
                                    restrict_lookup=restrict_lookup,
                                    max_broadcast_rows=max_broadcast_rows)
+    # Rejects need the record text and cells need the readings, never both: keep
+    # one per row so the cached batch holds each message's text about once.
+    is_accepted = F.col("outcome") == ACCEPTED
+    classified = classified.withColumn("record", F.when(~is_accepted, F.col("record"))) \
+        .withColumn("readings", F.when(is_accepted, F.col("readings")))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["outcome"]: r["n"] for r in
