@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.functions import records as R
 from loadcurve.functions.time import slot_clock, slot_end
 from loadcurve.layouts import ACCEPTED
 from loadcurve.operators import parse as P

@@ -121,3 +121,35 @@ def test_registry_change_shows_in_next_batch(spark):
     assert reports[0].outcomes == {"unmatched": 1}
     assert reports[1].outcomes == {"accepted": 1}
     assert table.versions().count() == 96
+
+
+def test_message_stream_resumes_and_publishing_never_reuses_positions(spark, data_dir):
+    from loadcurve.schemas import POSITION
+    from loadcurve.sinks.topics import publish_records
+    base = os.path.join(data_dir, "sf0.001")
+    tables = MeterTables(spark, base)
+    run = tempfile.mkdtemp(prefix="messages-")
+    folder = f"{run}/landing"
+    source = tables.curve_messages()
+
+    def land_again():
+        stream = read_message_stream(spark, path=folder, schema=MESSAGE_SCHEMA, max_files_per_trigger=1)
+        stream.dropDuplicates(POSITION).writeStream.format("parquet") \
+            .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True) \
+            .start(f"{run}/landed").awaitTermination()
+
+    _land_in_parts(spark, source, folder, 3, 0, 1)
+    land_again()
+    _land_in_parts(spark, source, folder, 3, 1, 2)
+    land_again()
+    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/landed")
+    distinct = source.select(*POSITION).distinct().count()
+    assert landed.count() == distinct == landed.select(*POSITION).distinct().count()
+
+    topic = f"{run}/topic"
+    values = spark.createDataFrame([(f"record {i}",) for i in range(50)], "value string").repartition(3)
+    publish_records(values, "feed", folder=topic)
+    publish_records(values, "feed", folder=topic)
+    published = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
+    assert published.count() == 100 == published.select(*POSITION).distinct().count()
+    assert published.where(F.col("msg_key").isNotNull()).count() == 0
