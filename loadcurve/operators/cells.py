@@ -31,6 +31,15 @@ def derive_slot_time(readings: DataFrame, day_col: str = "day") -> DataFrame:
         .withColumn("slot_end", slot_end(F.col(day_col), F.col("slot")))
 
 
+def route_by_month(df: DataFrame, ts_col: str = "arrival_ts") -> DataFrame:
+    """Add ``ym``: the calendar month (UTC) of the arrival time, which names the month table.
+
+    Routing by arrival rather than by the reading's day keeps every new write in
+    the current month, so closed months can be compacted without coordination.
+    """
+    return df.withColumn("ym", year_month(F.col(ts_col)))
+
+
 def key_parts(city_code: Column, tg_id: Column, day_token: Column, measure: Column):
     """The parts of a row key around the slot clock: ``city.area.<day token>`` and ``.measure``."""
     null = F.lit("null")
@@ -51,10 +60,9 @@ def build_cells(classified: DataFrame, family: str = DEFAULT_FAMILY,
     """
     extra = list(extra or [])
     prefix, suffix = key_parts(F.col("city_code"), F.col("tg_id"), F.col("day_token"), F.col("measure"))
-    curves = accepted(classified).select(
-        year_month(F.col("arrival_ts")).alias("ym"), prefix.alias("_prefix"), suffix.alias("_suffix"),
-        F.col("meter_id").alias("qualifier"), "arrival_ts", "src_partition", "src_offset", "readings",
-        *extra)
+    curves = route_by_month(accepted(classified).select(
+        prefix.alias("_prefix"), suffix.alias("_suffix"), F.col("meter_id").alias("qualifier"),
+        "arrival_ts", "src_partition", "src_offset", "readings", *extra))
     exploded = unpivot_curve_readings(curves, keep=[c for c in curves.columns if c != "readings"])
     key = F.concat("_prefix", slot_clock(F.col("slot")), "_suffix")
     return exploded.select("ym", key.alias("row_key"), F.lit(family).alias("family"), "qualifier",

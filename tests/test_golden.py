@@ -107,3 +107,36 @@ def test_current_curve_reads_from_field_seven(spark):
 def test_null_meter_candidate_is_unmatched(spark):
     row = _classify(spark, [_record()], points=[(1, 10, None, "6440101")]).first()
     assert row["outcome"] == "unmatched"
+
+
+def test_arrival_at_year_end_routes_to_calendar_month(spark):
+    arrival = dt.datetime(2024, 12, 30, 12, 0, tzinfo=dt.timezone.utc)
+    parsed = parse_records(project_message_value(_messages(spark, [_record()], arrival=arrival)))
+    cells = build_cells(classify_outcomes(parsed, _lookup(spark)))
+    assert {r["ym"] for r in cells.select("ym").distinct().collect()} == {"202412"}
+
+
+def test_later_corrected_curve_wins_every_slot(spark):
+    from loadcurve.operators.cells import current_cells_from_curves, latest_versions
+    utc = dt.timezone.utc
+    first = [("t", 0, 1, dt.datetime(2015, 8, 15, 1, tzinfo=utc), None, _record().encode())]
+    later = [("t", 3, 0, dt.datetime(2015, 8, 16, 1, tzinfo=utc), None,
+              _record(readings=["246.00"] * 96).encode())]
+    messages = spark.createDataFrame(first + later, MESSAGE_SCHEMA)
+    classified = classify_outcomes(parse_records(project_message_value(messages)), _lookup(spark))
+    for current in (latest_versions(build_cells(classified)), current_cells_from_curves(classified)):
+        values = [r["value"] for r in current.collect()]
+        assert len(values) == 96 and set(values) == {"246.00"}
+
+
+def test_second_meter_in_the_area_shares_wide_rows(spark):
+    from loadcurve.operators.cells import group_wide_rows, latest_versions
+    utc = dt.timezone.utc
+    headers = [("voltage", 1, dt.datetime(2015, 8, 14, tzinfo=utc), "1"),
+               ("voltage", 2, dt.datetime(2015, 8, 14, tzinfo=utc), "1")]
+    points = [(1, 10, "10666256688989", "6440101"), (2, 20, "10666256688990", "6440101")]
+    sites = [(10, "2013000211093560"), (20, "2013000211093560")]
+    cells = build_cells(_classify(spark, [_record(point="1"), _record(point="2")],
+                                  headers=headers, points=points, sites=sites))
+    wide = group_wide_rows(latest_versions(cells)).collect()
+    assert len(wide) == 96 and all(r["entries"] == 2 for r in wide)
