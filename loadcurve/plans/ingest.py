@@ -53,20 +53,39 @@ class LookupSource:
         return cls(tables.curve_headers, tables.measure_points, tables.point_sites)
 
 
+# A micro-batch touching at most this many points pushes their ids into the
+# lookup's reads (``id IN (...)``: a WHERE clause over JDBC, row-group pruning
+# on Parquet); larger batches restrict the lookup with a distributed semi-join.
+MAX_PUSHED_POINTS = 10_000
+
+
 def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe: bool = True,
                       restrict_lookup: bool = False,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every distinct message parsed and settled: accepted or its first reject reason."""
+                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      max_pushed_points: int = MAX_PUSHED_POINTS) -> DataFrame:
+    """Every distinct message parsed and settled: accepted or its first reject reason.
+
+    With ``restrict_lookup`` (micro-batches), the lookup is built only for the
+    points the batch mentions, so each rebuild costs in proportion to the batch.
+    """
     parsed = parse_records(project_message_value(messages, dedupe=dedupe))
-    only = parsed if restrict_lookup else None
-    points = lookup_source.points()
-    lookup = build_point_lookup(lookup_source.headers(), points, lookup_source.sites(), only_points=only)
+    headers, points, sites = lookup_source.headers(), lookup_source.points(), lookup_source.sites()
     # One lookup row per kind and registered point at most: a bound known from the
     # registry's row count alone (Parquet answers it from file footers).
     bound = len(KINDS) * points.count()
+    only = None
     if restrict_lookup:
-        # A micro-batch's lookup also has at most one row per point of the batch.
-        bound = min(bound, parsed.select("kind", "point_id").distinct().count())
+        ids = parsed.where(F.col("kind").isNotNull() & F.col("point_id").isNotNull()) \
+            .select("point_id").distinct()
+        n_ids = ids.count()
+        bound = min(bound, len(KINDS) * n_ids)
+        if n_ids <= max_pushed_points:
+            wanted = [r[0] for r in ids.collect()]
+            headers = headers.where(F.col("point_id").isin(wanted))
+            points = points.where(F.col("mped_id").isin(wanted))
+        else:
+            only = parsed
+    lookup = build_point_lookup(headers, points, sites, only_points=only)
     return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows,
                              lookup_rows_bound=bound)
 

@@ -45,3 +45,20 @@ def test_second_writer_keeps_first_writers_output(spark, data_dir):
     segments = {r[0] for r in table.stored().select(F.split("segment", "-")[0]).distinct().collect()}
     assert segments == {"first", "second"}
     assert table.versions().count() == table.stored().where(F.col("segment").startswith("first")).count()
+
+
+def test_batch_restricted_lookups_match_the_full_lookup(spark, data_dir):
+    from loadcurve.plans.ingest import classify_messages
+    tables = MeterTables(spark, os.path.join(data_dir, "odd"))
+    source = LookupSource.from_tables(tables)
+    cols = ["topic", "src_partition", "src_offset", "outcome", "meter_id", "city_code", "tg_id", "day_token"]
+
+    def rows(df):
+        return sorted(map(repr, df.select(*cols).collect()))
+
+    full = rows(classify_messages(tables.curve_messages(), source))
+    pushed = classify_messages(tables.curve_messages(), source, restrict_lookup=True)
+    joined = classify_messages(tables.curve_messages(), source, restrict_lookup=True, max_pushed_points=0)
+    assert rows(pushed) == full == rows(joined)
+    plan = pushed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedFilters: [In(id, [") == 3 and "PushedFilters: [In(mped_id, [" in plan
