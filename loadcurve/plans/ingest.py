@@ -50,8 +50,26 @@ class LookupSource:
 
     @classmethod
     def from_tables(cls, tables) -> "LookupSource":
+        """The lookup inputs read from files (``MeterTables``)."""
         return cls(tables.curve_headers, tables.measure_points, tables.point_sites)
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict | None = None,
+                  num_partitions: int = 8, points_table: str = "measure_points",
+                  sites_table: str = "point_sites") -> "LookupSource":
+        """The lookup inputs read from the metering database, each table in parallel id ranges.
+
+        Filters on the point id (such as a micro-batch's pushed id list) become part
+        of the database query.
+        """
+        from loadcurve.sources.jdbc import read_curve_headers_jdbc, read_ranged
+        return cls(
+            lambda: read_curve_headers_jdbc(spark, url, num_partitions, properties),
+            lambda: read_ranged(spark, url, points_table, "mped_id", num_partitions, properties)
+            .select("mped_id", "mp_id", "meter_id", "org_no"),
+            lambda: read_ranged(spark, url, sites_table, "mp_id", num_partitions, properties)
+            .select("mp_id", "tg_id"))
+
 
 # A micro-batch touching at most this many points pushes their ids into the
 # lookup's reads (``id IN (...)``: a WHERE clause over JDBC, row-group pruning
