@@ -51,6 +51,8 @@ def conform_cells(df: DataFrame) -> DataFrame:
 class CellTable:
     spark: SparkSession
     path: str
+    # Staging folder of the latest compaction, for resuming it.
+    last_staging: str | None = None
 
     # -- writing -----------------------------------------------------------
     def write(self, cells: DataFrame, segment: str) -> None:
@@ -134,30 +136,35 @@ class CellTable:
         """Month partitions present, from the folder listing (no data is read)."""
         if not self.exists():
             return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+        names = [s.getPath().getName() for s in self._list(self.path) if s.isDirectory()]
         return sorted(n[3:] for n in names if n.startswith("ym="))
 
     # -- maintenance -------------------------------------------------------
-    def compact_closed_months(self, open_month: str) -> list[str]:
+    def compact_closed_months(self, open_month: str, staging: str | None = None) -> list[str]:
         """Keep only the current version of each cell in every month before ``open_month``.
 
         The current cells of the closed months are first written to a staging
-        table in the shared folder (cutting the lineage to the files about to be
-        replaced), then each closed month folder is replaced by its staged cells.
-        Open months are not touched. Returns the months compacted.
+        table in the shared folder, then each closed month folder is replaced by
+        its staged cells. Open months are not touched. Executor losses are
+        retried by Spark; if the application itself stops while months are being
+        replaced, call again with ``staging`` set to the folder it was using
+        (``self.last_staging``): the staged cells are the complete current state
+        of those months, so the replacement resumes without recomputing them from
+        a partly replaced table. Returns the months compacted.
         """
         from loadcurve.operators.cells import latest_versions
-        closed = [m for m in self.months() if m < open_month]
-        if not closed:
-            return []
-        staging = new_run_dir(self.spark, "compact-staging")
-        current = latest_versions(self.versions(closed))
-        current.write.mode("overwrite").partitionBy("ym").parquet(staging)
-        segment = segment_name("compact", 0)
         staged_schema = StructType([f for f in CELL_SCHEMA.fields])
+        if staging is not None and path_exists(self.spark, f"{staging}/_SUCCESS"):
+            closed = sorted({p.getPath().getName()[3:] for p in self._list(staging)
+                             if p.isDirectory() and p.getPath().getName().startswith("ym=")})
+        else:
+            closed = [m for m in self.months() if m < open_month]
+            if not closed:
+                return []
+            staging = staging or new_run_dir(self.spark, "compact-staging")
+            latest_versions(self.versions(closed)).write.mode("overwrite").partitionBy("ym").parquet(staging)
+        self.last_staging = staging
+        segment = segment_name("compact", 0)
         for month in closed:
             month_cells = self.spark.read.schema(staged_schema).option("basePath", staging) \
                 .parquet(f"{staging}/ym={month}").drop("ym")
@@ -167,6 +174,12 @@ class CellTable:
                 .parquet(f"{self.path}/ym={month}"))
         return closed
 
+    def _list(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return list(fs.listStatus(hpath))
+
 
 def fresh_table(spark: SparkSession, label: str = "cells") -> CellTable:
     """A new, empty cell table in the shared folder."""

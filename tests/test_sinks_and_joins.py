@@ -81,3 +81,15 @@ def test_key_positions_across_many_partitions(spark):
         ordered = sorted(((r[1], r[3]) for r in rows if r[0] == ym),
                          key=lambda kq: (kq[0].encode("utf-8"), kq[1].encode("utf-8")))
         assert [got[(ym, k, q)] for k, q in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_compaction_resumes_from_its_staged_cells(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    table = store.imported_table(spark, base)
+    before = _rows(latest_versions(table.versions()))
+    first = table.compact_closed_months("202604")
+    staging = table.last_staging
+    # Replaying the replacement from the staged cells gives the same table.
+    again = table.compact_closed_months("202604", staging=staging)
+    assert again == first
+    assert _rows(latest_versions(table.versions())) == before
