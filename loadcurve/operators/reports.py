@@ -207,6 +207,22 @@ def area_slot_load(current: DataFrame) -> DataFrame:
         F.coalesce(F.sum(v), F.lit(0.0)).alias("total_kw"))
 
 
+def meter_daily_energy(current: DataFrame) -> DataFrame:
+    """Daily active energy per meter from current active-power cells.
+
+    Each numeric reading is the quarter hour's average power in kW, so it
+    contributes a quarter of its value in kWh. Rows exist for meters with at
+    least one numeric reading that day.
+    """
+    parsed = well_formed_cells(current).where(F.col("measure") == ACTIVE_POWER_MEASURE)
+    v = numeric_value(F.col("value"))
+    return parsed.withColumn("v", v).where(F.col("v").isNotNull()).groupBy(
+        "ym", "city_code", "tg_id", "day_token", F.col("qualifier").alias("meter_id")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        (F.sum("v") / 4).alias("kwh"),
+        F.max("v").alias("peak_kw"))
+
+
 def _numeric_voltage(current: DataFrame) -> DataFrame:
     parsed = well_formed_cells(current).where(F.col("measure").isin(*VOLTAGE_MEASURES))
     return parsed.withColumn("v", numeric_value(F.col("value"))).where(F.col("v").isNotNull())

@@ -237,6 +237,12 @@ def area_slot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.area_slot_load(current)
 
 
+def meter_daily_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active energy (kWh) and peak quarter-hour power per meter, from current cells."""
+    current = current_cells(spark, base_dir, measures=[reports.ACTIVE_POWER_MEASURE])
+    return reports.meter_daily_energy(current)
+
+
 def voltage_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest, highest and mean current voltage per meter, day and phase."""
     return reports.voltage_daily_extremes(current_cells(spark, base_dir, measures=reports.VOLTAGE_MEASURES))

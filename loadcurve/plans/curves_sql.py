@@ -356,3 +356,10 @@ SINK_PUBLISH_RECORDS = r"""
 SELECT CAST(NULL AS BLOB) AS key, decode(msg_value) AS value FROM (
   SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM curve_messages) WHERE msg_value IS NOT NULL
 """
+
+METER_DAILY_ENERGY = "WITH " + CELLS_CTE + r"""
+SELECT ym, city_code, tg_id, day_token, qualifier AS meter_id, count(*) AS slots, sum(v) / 4 AS kwh,
+       max(v) AS peak_kw
+FROM current_wf WHERE measure = 'PAP' AND v IS NOT NULL
+GROUP BY ym, city_code, tg_id, day_token, qualifier
+"""

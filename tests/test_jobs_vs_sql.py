@@ -33,6 +33,7 @@ JOBS = {
     "ingest_daily_volume": (curves.ingest_daily_volume, curves_sql.INGEST_DAILY_VOLUME),
     "area_slot_load": (curves.area_slot_load, curves_sql.AREA_SLOT_LOAD),
     "voltage_daily_extremes": (curves.voltage_daily_extremes, curves_sql.VOLTAGE_DAILY_EXTREMES),
+    "meter_daily_energy": (curves.meter_daily_energy, curves_sql.METER_DAILY_ENERGY),
     "classify_record_outcome": (curves.classify_record_outcome, curves_sql.CLASSIFY_RECORD_OUTCOME),
     "ingest_outcome_counts": (curves.ingest_outcome_counts, curves_sql.INGEST_OUTCOME_COUNTS),
     "build_point_lookup": (curves.point_lookup, curves_sql.BUILD_POINT_LOOKUP),
