@@ -95,13 +95,14 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
     if restrict_lookup:
         ids = parsed.where(F.col("kind").isNotNull() & F.col("point_id").isNotNull()) \
             .select("point_id").distinct()
-        n_ids = ids.count()
-        bound = min(bound, len(KINDS) * n_ids)
-        if n_ids <= max_pushed_points:
-            wanted = [r[0] for r in ids.collect()]
+        # At most one more id than can be pushed is fetched: enough to decide.
+        wanted = [r[0] for r in ids.limit(max_pushed_points + 1).collect()]
+        if len(wanted) <= max_pushed_points:
+            bound = min(bound, len(KINDS) * len(wanted))
             headers = headers.where(F.col("point_id").isin(wanted))
             points = points.where(F.col("mped_id").isin(wanted))
         else:
+            bound = min(bound, len(KINDS) * ids.count())
             only = parsed
     lookup = build_point_lookup(headers, points, sites, only_points=only)
     return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows,
