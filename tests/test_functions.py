@@ -1,4 +1,7 @@
-"""Column expressions on small hand-built rows, including odd ones."""
+"""Column expressions on small hand-built rows, including odd ones.
+
+Every record, id and key below is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -74,6 +74,7 @@ def test_stream_equals_batch_across_restart_and_replay(spark, data_dir):
 
 
 def _tables_folder(spark, folder, with_point):
+    """A tiny curve table and registry, made up for the test."""
     utc = dt.timezone.utc
     spark.createDataFrame([(1, dt.datetime(2026, 3, 1, tzinfo=utc), "1")],
                           "id bigint, get_date timestamp, phase_flag string") \
