@@ -154,3 +154,20 @@ def test_message_stream_resumes_and_publishing_never_reuses_positions(spark, dat
     published = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
     assert published.count() == 100 == published.select(*POSITION).distinct().count()
     assert published.where(F.col("msg_key").isNotNull()).count() == 0
+
+
+def test_stream_reader_requires_topic_or_folder_and_schema(spark):
+    import pytest
+    with pytest.raises(ValueError):
+        read_message_stream(spark, source_format="kafka", options={"kafka.bootstrap.servers": "unused:9092"})
+    with pytest.raises(ValueError):
+        read_message_stream(spark, path="/nonexistent/landing")
+    with pytest.raises(ValueError):
+        read_message_stream(spark, schema=MESSAGE_SCHEMA)
+
+
+def test_ingest_stream_defaults_to_an_eight_second_trigger(spark):
+    import inspect
+    from loadcurve.streaming.ingest import DEFAULT_TRIGGER_SECONDS
+    assert DEFAULT_TRIGGER_SECONDS == 8
+    assert inspect.signature(start_ingest_stream).parameters["trigger_seconds"].default == 8
