@@ -115,6 +115,8 @@ def key_positions(current: DataFrame) -> DataFrame:
     before = Window.partitionBy("ym").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     pos = F.col("_offset") + (F.col("_idx") - F.col("_first")) + 1
+    # The statistics hold one row per (month, range partition): bounded by the number
+    # of sort partitions times months, whatever the data size, so they are broadcast.
     return ordered.join(F.broadcast(stats.select("ym", "_part", "_first", "_offset")), ["ym", "_part"]) \
         .withColumn("pos", pos.cast("bigint")) \
         .drop("_id", "_part", "_idx", "_first", "_offset")
