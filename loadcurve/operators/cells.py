@@ -34,8 +34,9 @@ def derive_slot_time(readings: DataFrame, day_col: str = "day") -> DataFrame:
 def route_by_month(df: DataFrame, ts_col: str = "arrival_ts") -> DataFrame:
     """Add ``ym``: the calendar month (UTC) of the arrival time, which names the month table.
 
-    Routing by arrival rather than by the reading's day keeps every new write in
-    the current month, so closed months can be compacted without coordination.
+    Routing by arrival rather than by the reading's day sends new writes to the
+    current month (always, when the broker assigns arrival times), which is what
+    lets closed months be compacted.
     """
     return df.withColumn("ym", year_month(F.col(ts_col)))
 

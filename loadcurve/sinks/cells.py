@@ -10,8 +10,12 @@ files. Readers resolve the current value of a cell with last-write-wins over
 all versions, so the table behaves like a wide-column store whose column family
 keeps one version, while history stays available until a month is compacted.
 
-Routing is by arrival month, so closed months receive no new stream writes and
-can be compacted in place without coordination.
+Routing is by arrival month. With broker-assigned arrival times the stream only
+ever writes to the current month, so closed months can be compacted while it
+runs. With producer-set times a late message can still target a closed month;
+compaction replaces whole month folders, so it must then run where no other
+write to those months can happen at the same time: from the stream's own batch
+callback (``on_batch``, which runs between batches) or with writers stopped.
 """
 
 from __future__ import annotations
