@@ -88,6 +88,8 @@ def start_ingest_stream(messages: DataFrame, lookup_source: LookupSource, cells:
     copy landed in a later batch is dropped; a Kafka source, whose positions are
     unique, can turn it off to keep no state. With ``totals_dir``, running
     reject, month and unmatched-point totals are updated after every batch.
+    ``on_batch`` runs after each batch's writes, between batches, so table
+    maintenance such as compacting closed months belongs there.
     """
     writer = writer_id or writer_id_for(checkpoint)
     stream = messages.dropDuplicates(POSITION) if dedupe_across_batches else messages
