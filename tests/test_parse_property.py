@@ -73,3 +73,40 @@ def test_parser_matches_model(spark, texts):
     assert len(by_offset) == len(texts)
     for i, text in enumerate(texts):
         assert by_offset[i] == model(text), text
+
+
+def key_model(key):
+    """Row-key parts the way the cell table defines them, in plain Python."""
+    parts = key.split(".")
+    if len(parts) != 4 or not re.fullmatch(r"[0-9]{13}", parts[2]):
+        return (False, None, None, None, None, None, None)
+    clock = parts[2][7:]
+    minutes = int(clock[:2]) * 60 + int(clock[2:4])
+    slot = minutes // 15 - 1
+    ok = clock[4:] == "00" and minutes % 15 == 0 and 0 <= slot <= 95
+    return (True, parts[0], parts[1], parts[2][:7], clock, slot if ok else None, parts[3])
+
+
+@st.composite
+def row_keys(draw):
+    """Random row keys, made up for the test: some well formed, many not."""
+    piece = st.text(alphabet="0123456789abcNUL.l ", max_size=6)
+    if draw(st.booleans()):
+        token = draw(st.text(alphabet="0123456789", min_size=7, max_size=7))
+        hh = draw(st.integers(0, 25))
+        mm = draw(st.sampled_from([0, 7, 15, 30, 45, 59]))
+        ss = draw(st.sampled_from(["00", "00", "30"]))
+        third = f"{token}{hh:02d}{mm:02d}{ss}"
+        return ".".join([draw(piece), draw(piece), third, draw(piece)])
+    return draw(st.text(alphabet="0123456789.ab", max_size=30))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(row_keys(), min_size=20, max_size=80))
+def test_row_key_parser_matches_model(spark, keys):
+    from loadcurve.operators.cells import parse_row_keys
+    df = spark.createDataFrame([(k,) for k in keys], "row_key string")
+    cols = ["well_formed", "city_code", "tg_id", "day_token", "slot_clock", "slot", "measure"]
+    got = {r["row_key"]: tuple(r[c] for c in cols) for r in parse_row_keys(df).collect()}
+    for key in keys:
+        assert got[key] == key_model(key), key
