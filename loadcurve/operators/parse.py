@@ -14,17 +14,67 @@ from loadcurve.schemas import POSITION
 from loadcurve.layouts import MIN_FIELDS
 
 
-def dedupe_messages(messages: DataFrame) -> DataFrame:
+# With the file-row method, up to this many positions landed more than once are
+# broadcast to drop the extra copies; beyond it the messages are shuffled instead.
+MAX_BROADCAST_DUPLICATES = 1_000_000
+
+
+def _file_row_identity(messages: DataFrame) -> DataFrame | None:
+    """The messages with a file id and row index, when they come straight from files."""
+    try:
+        return messages.select("*", F.xxhash64("_metadata.file_path").alias("_file"),
+                               F.col("_metadata.row_index").alias("_row"))
+    except Exception:
+        return None
+
+
+def dedupe_messages(messages: DataFrame, method: str = "shuffle") -> DataFrame:
     """One row per (topic, kafka_partition, kafka_offset): a message landed twice counts once.
 
-    Copies are combined map-side before the shuffle on the three position columns.
+    ``shuffle`` (the default) combines copies map-side and shuffles the messages
+    on their position. ``file_rows`` suits very large landing tables with few
+    repeated positions: copies at one position are identical, so it keeps the
+    copy with the least (file, row); only positions and row identities are
+    shuffled to find the repeated positions, those are staged, counted and
+    broadcast, and other copies are dropped in the scan's own tasks, so message
+    bodies never cross the network. It needs messages read straight from files
+    and falls back to ``shuffle`` otherwise or when too many positions repeat.
+    On small tables its extra staging job costs more than the shuffle it saves.
+    """
+    tagged = _file_row_identity(messages) if method == "file_rows" else None
+    if tagged is None:
+        return messages.dropDuplicates(POSITION)
+    from loadcurve.session import stage_table
+    repeated = tagged.select(*POSITION, "_file", "_row").groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min(F.struct("_file", "_row")).alias("_keep")) \
+        .where(F.col("_copies") > 1) \
+        .select(*POSITION, F.col("_keep._file").alias("_keep_file"), F.col("_keep._row").alias("_keep_row"))
+    firsts = stage_table(repeated, "repeated-positions")
+    if firsts.count() > MAX_BROADCAST_DUPLICATES:
+        return messages.dropDuplicates(POSITION)
+    joined = tagged.join(F.broadcast(firsts), POSITION, "left")
+    keep = F.col("_keep_file").isNull() | \
+        ((F.col("_file") == F.col("_keep_file")) & (F.col("_row") == F.col("_keep_row")))
+    return spread_small_input(joined.where(keep).select(*messages.columns))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores over all of them.
+
+    Parsing and the 96-fold unpivot are CPU-heavy per message, so a small landing
+    file read as one or two splits would otherwise run on one or two cores. A
+    large input already has many splits and is left as it is (no shuffle).
     """
-    return messages.dropDuplicates(POSITION)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
-def project_message_value(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def project_message_value(messages: DataFrame, dedupe: bool = True,
+                          dedupe_method: str = "shuffle") -> DataFrame:
     """Text record with its source position and arrival time; the key is dropped."""
-    df = dedupe_messages(messages) if dedupe else messages
+    df = dedupe_messages(messages, dedupe_method) if dedupe else messages
     return df.select(
         F.col("topic"),
         R.record_text(F.col("msg_value")).alias("record"),

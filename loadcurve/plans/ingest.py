@@ -80,13 +80,14 @@ MAX_PUSHED_POINTS = 10_000
 def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe: bool = True,
                       restrict_lookup: bool = False,
                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                      max_pushed_points: int = MAX_PUSHED_POINTS) -> DataFrame:
+                      max_pushed_points: int = MAX_PUSHED_POINTS,
+                      dedupe_method: str = "shuffle") -> DataFrame:
     """Every distinct message parsed and settled: accepted or its first reject reason.
 
     With ``restrict_lookup`` (micro-batches), the lookup is built only for the
     points the batch mentions, so each rebuild costs in proportion to the batch.
     """
-    parsed = parse_records(project_message_value(messages, dedupe=dedupe))
+    parsed = parse_records(project_message_value(messages, dedupe=dedupe, dedupe_method=dedupe_method))
     headers, points, sites = lookup_source.headers(), lookup_source.points(), lookup_source.sites()
     # One lookup row per kind and registered point at most: a bound known from the
     # registry's row count alone (Parquet answers it from file footers).

@@ -62,3 +62,20 @@ def test_batch_restricted_lookups_match_the_full_lookup(spark, data_dir):
     assert rows(pushed) == full == rows(joined)
     plan = pushed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PushedFilters: [In(id, [") == 3 and "PushedFilters: [In(mped_id, [" in plan
+
+
+def test_copies_in_different_files_count_once(spark, data_dir):
+    import tempfile as tf
+    from loadcurve.operators.parse import dedupe_messages
+    from loadcurve.schemas import MESSAGE_SCHEMA, POSITION
+    source = MeterTables(spark, os.path.join(data_dir, "odd")).curve_messages()
+    folder = tf.mkdtemp(prefix="landing-")
+    # Every message written to three files; two of them repeat the whole table.
+    for _ in range(3):
+        source.repartition(2).write.mode("append").parquet(folder)
+    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    expected = source.select(*POSITION).distinct().count()
+    for method in ("shuffle", "file_rows"):
+        deduped = dedupe_messages(landed, method)
+        assert deduped.count() == expected
+        assert deduped.select(*POSITION).distinct().count() == expected

@@ -53,3 +53,12 @@ def test_each_record_is_split_once(spark, data_dir):
 def test_current_cells_read_staged_curves_not_messages(spark, data_dir):
     plan = _plan(curves.current_cells(spark, os.path.join(data_dir, "sf0.001")))
     assert "curve_messages" not in plan and plan.count("split(") == 0
+
+
+def test_file_row_dedup_does_not_shuffle_message_bodies(spark, data_dir):
+    from loadcurve.operators.parse import dedupe_messages
+    messages = spark.read.parquet(os.path.join(data_dir, "odd", "curve_messages.parquet"))
+    plan = _plan(dedupe_messages(messages, "file_rows"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("msg_value" in line for line in exchanges)
+    assert "BroadcastExchange" in plan
