@@ -171,3 +171,19 @@ def test_ingest_stream_defaults_to_an_eight_second_trigger(spark):
     from loadcurve.streaming.ingest import DEFAULT_TRIGGER_SECONDS
     assert DEFAULT_TRIGGER_SECONDS == 8
     assert inspect.signature(start_ingest_stream).parameters["trigger_seconds"].default == 8
+
+
+def test_processing_time_trigger_ingests_everything(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    tables = MeterTables(spark, base)
+    run = tempfile.mkdtemp(prefix="trigger-")
+    table = CellTable(spark, f"{run}/cells")
+    messages = read_message_stream(spark, path=tables.stream_path("curve_messages"), schema=MESSAGE_SCHEMA)
+    query = start_ingest_stream(messages, LookupSource.from_tables(tables), table, f"{run}/rejects",
+                                checkpoint=f"{run}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    only_a, only_b, _, _ = diff(table.current(), duck(base), curves_sql.STREAM_INGEST_CURVES)
+    assert not only_a and not only_b
