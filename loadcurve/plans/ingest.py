@@ -81,11 +81,13 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
                       restrict_lookup: bool = False,
                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                       max_pushed_points: int = MAX_PUSHED_POINTS,
-                      dedupe_method: str = "shuffle") -> DataFrame:
+                      dedupe_method: str = "shuffle", stats: dict | None = None) -> DataFrame:
     """Every distinct message parsed and settled: accepted or its first reject reason.
 
     With ``restrict_lookup`` (micro-batches), the lookup is built only for the
     points the batch mentions, so each rebuild costs in proportion to the batch.
+    ``stats``, when given, receives the lookup's proven row bound and, for a
+    restricted lookup, the number of points it was rebuilt for.
     """
     parsed = parse_records(project_message_value(messages, dedupe=dedupe, dedupe_method=dedupe_method))
     headers, points, sites = lookup_source.headers(), lookup_source.points(), lookup_source.sites()
@@ -105,6 +107,10 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
         else:
             bound = min(bound, len(KINDS) * ids.count())
             only = parsed
+    if stats is not None:
+        stats["lookup_rows_bound"] = bound
+        if restrict_lookup:
+            stats["lookup_points"] = len(wanted) if only is None else bound // len(KINDS)
     lookup = build_point_lookup(headers, points, sites, only_points=only)
     return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows,
                              lookup_rows_bound=bound)
@@ -130,6 +136,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 class IngestReport:
     segment: str
     outcomes: dict[str, int] = field(default_factory=dict)
+    lookup: dict[str, int] = field(default_factory=dict)
 
     @property
     def messages(self) -> int:
@@ -151,9 +158,10 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, lookup_source: Lookup
     ``on_classified`` (for running totals) share one parse and one join. Nothing
     is written for a batch without rejects or without cells.
     """
+    lookup_stats: dict[str, int] = {}
     classified = classify_messages(messages, lookup_source, dedupe=dedupe,
                                    restrict_lookup=restrict_lookup,
-                                   max_broadcast_rows=max_broadcast_rows)
+                                   max_broadcast_rows=max_broadcast_rows, stats=lookup_stats)
     # Rejects need the record text and cells need the readings, never both: keep
     # one per row so the cached batch holds each message's text about once.
     is_accepted = F.col("outcome") == ACCEPTED
@@ -171,4 +179,4 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, lookup_source: Lookup
             on_classified(classified)
     finally:
         classified.unpersist()
-    return IngestReport(segment, counts)
+    return IngestReport(segment, counts, lookup_stats)

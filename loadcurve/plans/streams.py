@@ -30,7 +30,8 @@ TOPIC = "meter_curve_feed"
 BATCH_REPORT_SCHEMA = StructType([
     StructField("batch_id", LongType()), StructField("messages", LongType()),
     StructField("accepted", LongType()), StructField("unmatched", LongType()),
-    StructField("rejected", LongType())])
+    StructField("rejected", LongType()), StructField("lookup_points", LongType()),
+    StructField("lookup_rows_bound", LongType())])
 
 
 def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable | None = None,
@@ -47,7 +48,8 @@ def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable |
         if not reports:
             return
         rows = [(batch_id, rep.messages, rep.accepted, rep.outcomes.get("unmatched", 0),
-                 rep.messages - rep.accepted)]
+                 rep.messages - rep.accepted, rep.lookup.get("lookup_points"),
+                 rep.lookup.get("lookup_rows_bound"))]
         spark.createDataFrame(rows, BATCH_REPORT_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(f"{run}/batches/batch={batch_id:012d}")
 
@@ -97,7 +99,8 @@ def stream_unmatched_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_lookup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch report of a stream whose lookup is rebuilt from the tables for every batch."""
+    """Per-batch report of a stream whose lookup is rebuilt from the tables for every batch:
+    messages and outcomes, the points the lookup was rebuilt for, and its proven row bound."""
     run, _ = run_ingest_stream(spark, base_dir, reports=True)
     return spark.read.schema(BATCH_REPORT_SCHEMA).parquet(f"{run}/batches").select(*BATCH_REPORT_SCHEMA.names)
 
