@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,22 @@ END_ID = 1
 # Tokens in a step group, a multiple of every tier.
 STEP_TOKENS = 1 << 16
 # Distinct strings between spaces whose ids a task remembers; about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class TextEncoder:
     """Token ids of whole texts, where spaces always part tokens.
 
     The tokenizer sees every distinct string between two spaces once; texts are put
-    together from these. Only for tokenizers that drop spaces before they merge.
+    together from these. Only for tokenizers that drop spaces, fold case, and part
+    letters from other characters before they merge, as ``word_bpe_49k.json`` does.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.marks = {"": []} | {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self._forget()
 
     def _forget(self) -> None:
@@ -50,12 +53,24 @@ class TextEncoder:
         self.start, self.length, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        lengths = np.array([len(x.ids) for x in found], dtype=np.int64)
+        found: list[list[int]] = [[]] * len(words)
+        other = []
+        for k, word in enumerate(words):
+            mark = word[-1:] if word[-1:] in self.marks else ""
+            letters = word[:-1] if mark else word
+            if letters.isascii() and letters.isalpha():  # nothing to normalise but the case
+                found[k] = [token.id for token in self.tokenizer.model.tokenize(letters.lower())] + self.marks[mark]
+            else:
+                other.append(k)
+        for first in range(0, len(other), 5000):  # few at once: their offsets and strings take room
+            part = other[first:first + 5000]
+            for k, encoding in zip(part, self.tokenizer.encode_batch_fast([words[k] for k in part], add_special_tokens=False)):
+                found[k] = encoding.ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.start = np.concatenate((self.start, len(self.pool) + np.cumsum(lengths) - lengths))
         self.length = np.concatenate((self.length, lengths))
-        self.pool = np.concatenate((self.pool, np.array([i for x in found for i in x.ids], dtype=np.uint32)))
+        self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
@@ -64,7 +79,7 @@ class TextEncoder:
             self._forget()
         new = set().union(*split).difference(self.known)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         out = []
         for words in split:
             at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
