@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 from ..session import stage_table
 
+# Tables of up to so many rows, of at most 100 bytes each, are broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join, without moving ``left`` if ``right`` is proven small."""
+    return left.join(F.broadcast(right) if right.count() <= MAX_BROADCAST_ROWS else right, on, how)
+
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links between ids by as few links that connect the same ids."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage_table
-from .components import connected_components
+from .components import connected_components, join_small
 
 EDITS = 2
 # Shorter lines are never removed: list marks, closing brackets and the like.
@@ -25,9 +25,6 @@ MIN_CHARS = 20
 # complete, for document-level deduplication to keep or drop.
 COPY_PERCENT = 30
 
-# Tables of up to so many rows, of at most 100 bytes each, are broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
-
 # Frequent letters, whose counts tell most lines apart before their texts are read.
 _LETTERS = "etaoinshrdlu"
 
@@ -93,11 +90,6 @@ def edit_distance(a: str, b: str, edits: int = EDITS) -> Column:
                   s.cost + 1L - (shiftright(same, {edits} + size(p.a) - size(p.b)) & 1L) as cost))[0]).cost))[0]""")
 
 
-def _join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join, without moving ``left`` if ``right`` is proven small."""
-    return left.join(F.broadcast(right) if right.count() <= MAX_BROADCAST_ROWS else right, on, how)
-
-
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b) hashes of distinct lines within ``edits`` of each other; ``lines`` has (hash, line)."""
     distinct = lines.dropDuplicates(["hash"]).withColumn("n", F.length("line")).withColumn("letters", F.expr(_letter_bits("line")))
@@ -107,7 +99,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         f"x.key = y.key and x.hash != y.hash and bit_count(x.letters ^ y.letters) <= {2 * edits}"))
     pairs = stage_table(pairs.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash"))).distinct()
-    texts = stage_table(_join_small(lines, wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
+    texts = stage_table(join_small(lines, wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
     both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("left")), "a").join(
         texts.select(F.col("hash").alias("b"), F.col("line").alias("right")), "b")
     return both.where(edit_distance("left", "right", edits) <= edits).select("a", "b")
@@ -130,14 +122,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = lines.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
     groups = stage_table(connected_components(similar_lines(lines.select("hash", "line"), edits), "a", "b"), "line-groups")
     places = lines.select(F.coalesce("id", F.lit(-(1 << 63))).alias("id"), "finger", "at", "hash", F.length("line").alias("chars")).distinct()
-    places = _join_small(places, groups.withColumnRenamed("node", "hash"), "hash", "left")
+    places = join_small(places, groups.withColumnRenamed("node", "hash"), "hash", "left")
     places = stage_table(places.select("id", "finger", "at", "chars", F.coalesce("component", "hash").alias("line")), "line-places")
     first = places.groupBy("line").agg(F.min(F.struct("id", "finger", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = places.join(first, "line").where("struct(id, finger, at) != first").groupBy("finger").agg(
         F.collect_list("at").alias("repeated"), F.sum("chars").alias("chars"))
     repeated = stage_table(repeated, "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), finger.alias("finger"))
-    rows = _join_small(rows, repeated, "finger", "left")
+    rows = join_small(rows, repeated, "finger", "left")
     text = F.col("row").getField(text_col)
     lines_of = F.split(text, "\n")
     drops = F.coalesce(F.col("chars") * 100 <= copy_percent * F.length(text), F.lit(False))
