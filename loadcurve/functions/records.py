@@ -20,12 +20,11 @@ def record_text(msg_value: Column | str) -> Column:
 def record_fields(record: Column | str) -> Column:
     """Split at every '|' with no quoting or trimming, dropping trailing empty fields.
 
-    Trailing delimiters are removed first (``\\z`` anchors at the very end, so a
-    final CR LF keeps the fields before it); a record of delimiters only gives an
-    empty array.
+    Trailing delimiters are removed first, in time linear in the record; a final
+    CR LF keeps the fields before it. A record of delimiters only gives an empty array.
     """
     rec = F.col(record) if isinstance(record, str) else record
-    trimmed = F.regexp_replace(rec, r"\|+\z", "")
+    trimmed = F.rtrim(rec, F.lit(DELIMITER))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\|", -1))
 
 

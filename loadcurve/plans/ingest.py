@@ -169,11 +169,18 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, lookup_source: Lookup
         .withColumn("readings", F.when(is_accepted, F.col("readings")))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r["outcome"]: r["n"] for r in
-                  classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if sum(n for k, n in counts.items() if k != "accepted"):
+        counts: dict[str, int] = {}
+        months: dict[bool, set[str]] = {True: set(), False: set()}
+        for r in classified.groupBy("outcome", year_month(F.col("arrival_ts")).alias("ym")).count().collect():
+            counts[r["outcome"]] = counts.get(r["outcome"], 0) + r["count"]
+            months[r["outcome"] == ACCEPTED].add(r["ym"])
+        # An earlier attempt at this batch may have reached other months, with another lookup.
+        rejected = CellTable(spark, rejects_path)
+        rejected.clear_months(segment, months[False], REJECT_SCHEMA)
+        cells.clear_months(segment, months[True])
+        if months[False]:
             write_rejects(spark, classified, rejects_path, segment)
-        if counts.get("accepted", 0):
+        if months[True]:
             cells.write(build_cells(classified, family=family), segment)
         if on_classified is not None:
             on_classified(classified)

@@ -19,7 +19,7 @@ from loadcurve.operators.cells import group_wide_rows, key_positions, latest_ver
 from loadcurve.plans.ingest import LookupSource, ingest_batch, read_rejects
 from loadcurve.schemas import CELL_COLUMNS
 from loadcurve.session import new_run_dir
-from loadcurve.sinks.cells import CellTable, conform_cells, fresh_table, segment_name
+from loadcurve.sinks.cells import CellTable, conform_cells, fresh_table, segment_name, unique_writer_id
 from loadcurve.sources.tables import MeterTables
 
 # The first month that is still open for writes when compacting.
@@ -100,18 +100,21 @@ def sort_cells_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def get_cell(spark: SparkSession, base_dir: str, ym: str | None = None, row_key: str | None = None,
              qualifier: str | None = None, family: str = "data") -> DataFrame:
-    """Current value of one cell, reading only its month's partition."""
+    """Current value of one cell; its month, key, family and meter are filtered in the scan."""
     if ym is None:
         ym, row_key, qualifier = pick_cell(spark, base_dir)
-    table = imported_table(spark, base_dir)
-    return read_cell(table, ym, row_key, qualifier, family)
+    return _current_cell(stored_cells(spark, base_dir).where(F.col("ym") == ym), row_key, qualifier, family)
 
 
 def read_cell(table: CellTable, ym: str, row_key: str, qualifier: str, family: str = "data") -> DataFrame:
     """The current value of one cell, reading only its month's folder."""
-    month = table.stored([ym]).where(
+    return _current_cell(table.stored([ym]), row_key, qualifier, family)
+
+
+def _current_cell(cells: DataFrame, row_key: str, qualifier: str, family: str) -> DataFrame:
+    found = cells.where(
         (F.col("row_key") == row_key) & (F.col("qualifier") == qualifier) & (F.col("family") == family))
-    return latest_versions(month.select(*CELL_COLUMNS)).select("ym", "row_key", "family", "qualifier",
+    return latest_versions(found.select(*CELL_COLUMNS)).select("ym", "row_key", "family", "qualifier",
                                                                "value", "arrival_ts")
 
 
@@ -126,10 +129,9 @@ def area_day_wide_rows(spark: SparkSession, base_dir: str, city: str | None = No
 
 
 def month_partition_scan(spark: SparkSession, base_dir: str, ym: str | None = None) -> DataFrame:
-    """Every distinct version of one month, listing and reading only that month's folder."""
+    """Every distinct version of one month; the month is filtered in the scan."""
     ym = ym or pick_month(spark, base_dir)
-    table = imported_table(spark, base_dir)
-    return table.versions([ym]).select("ym", "row_key", "arrival_ts", "family", "qualifier", "value",
+    return stored_cells(spark, base_dir).where(F.col("ym") == ym).distinct().select("ym", "row_key", "arrival_ts", "family", "qualifier", "value",
                                        "src_partition", "src_offset")
 
 
@@ -164,10 +166,10 @@ def cells_in_time_range(spark: SparkSession, base_dir: str, start=RANGE_START, e
 # -- writes ------------------------------------------------------------------------
 
 def _ingest_into(spark: SparkSession, base_dir: str, table: CellTable, rejects_path: str,
-                 writer_id: str = "backfill", batch_id: int = 0):
+                 writer_id: str | None = None, batch_id: int = 0):
     tables = MeterTables(spark, base_dir)
     return ingest_batch(spark, tables.curve_messages(), LookupSource.from_tables(tables), table,
-                        rejects_path, segment_name(writer_id, batch_id))
+                        rejects_path, segment_name(writer_id or unique_writer_id("backfill"), batch_id))
 
 
 def batch_ingest_curves(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,8 +204,8 @@ def compact_closed_months(spark: SparkSession, base_dir: str,
 
 
 def sink_bulk_load_cells(spark: SparkSession, base_dir: str, load_time=BULK_LOAD_TIME) -> DataFrame:
-    """Bulk-load ``bulk_cells`` into a new cell table and read back the loaded cells."""
-    table = fresh_table(spark, "bulk")
-    table.bulk_load(MeterTables(spark, base_dir).bulk_cells(), load_time,
+    """Bulk-load ``bulk_cells`` into a copy of ``cell_store`` and read back the loaded cells."""
+    table, segment = imported_table(spark, base_dir), segment_name(unique_writer_id("bulk"), 0)
+    table.bulk_load(MeterTables(spark, base_dir).bulk_cells(), load_time, segment=segment,
                     rejects_path=f"{table.path}-rejects")
-    return table.current()
+    return latest_versions(table.segment_versions(segment))

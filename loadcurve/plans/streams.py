@@ -118,7 +118,8 @@ def source_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _publish_landed(spark: SparkSession, base_dir: str, folder: str) -> None:
-    records = project_message_value(MeterTables(spark, base_dir).curve_messages())
+    # In the order of their arrival, so that a corrected curve stays later than the one it replaces.
+    records = project_message_value(MeterTables(spark, base_dir).curve_messages()).orderBy("arrival_ts", "src_partition", "src_offset")
     publish_records(records.where(F.col("record").isNotNull()).select(F.col("record").alias("value")),
                     TOPIC, folder=folder)
 

@@ -13,9 +13,9 @@ keeps one version, while history stays available until a month is compacted.
 Routing is by arrival month. With broker-assigned arrival times the stream only
 ever writes to the current month, so closed months can be compacted while it
 runs. With producer-set times a late message can still target a closed month;
-compaction replaces whole month folders, so it must then run where no other
-write to those months can happen at the same time: from the stream's own batch
-callback (``on_batch``, which runs between batches) or with writers stopped.
+compaction only replaces the segments it has read, so a segment written at the
+same time stays current beside the compacted one. Replaced segments are listed in
+``<path>/_replaced`` and no longer read; their folders can be deleted at any time.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadcurve.functions.time import year_month
 from loadcurve.layouts import DEFAULT_FAMILY
 from loadcurve.schemas import BULK_SCHEMA, CELL_COLUMNS, CELL_SCHEMA
-from loadcurve.session import new_run_dir, path_exists
+from loadcurve.session import folder_names, new_run_dir, path_exists
 
 STORED_SCHEMA = StructType(CELL_SCHEMA.fields + [StructField("segment", StringType())])
 _SEGMENT_RE = re.compile(r"^[A-Za-z0-9_.-]+$")
@@ -55,8 +55,6 @@ def conform_cells(df: DataFrame) -> DataFrame:
 class CellTable:
     spark: SparkSession
     path: str
-    # Staging folder of the latest compaction, for resuming it.
-    last_staging: str | None = None
 
     # -- writing -----------------------------------------------------------
     def write(self, cells: DataFrame, segment: str) -> None:
@@ -71,9 +69,23 @@ class CellTable:
             .partitionBy("ym", "segment")
             .parquet(self.path))
 
-    def import_cells(self, cells: DataFrame, segment: str = "import-000000000000") -> None:
-        """Copy existing cell versions (such as another store's export) into the table, once each."""
-        self.write(conform_cells(cells).distinct(), segment)
+    def clear_months(self, segment: str, keep: set[str], schema: StructType = CELL_SCHEMA) -> None:
+        """Empty this segment's partitions of all months but ``keep``.
+
+        A batch that is ingested again may reach fewer months than its first attempt.
+        """
+        for month in self.months():
+            folder = f"{self.path}/ym={month}/segment={segment}"
+            if month not in keep and path_exists(self.spark, folder):
+                stored = StructType([f for f in schema.fields if f.name not in ("ym", "segment")])
+                self.spark.createDataFrame([], stored).write.mode("overwrite").parquet(folder)
+
+    def import_cells(self, cells: DataFrame, segment: str | None = None) -> None:
+        """Copy existing cell versions (such as another store's export) into the table.
+
+        Every import is a new segment unless one is named; a named one is replaced.
+        """
+        self.write(cells, segment or segment_name(unique_writer_id("import"), 0))
 
     def bulk_load(self, bulk: DataFrame, load_time, segment: str | None = None,
                   rejects_path: str | None = None) -> int:
@@ -82,9 +94,10 @@ class CellTable:
         Rows with a null value are rejected (written to ``rejects_path`` when
         given) and their number returned; empty values load. A null family
         becomes the default family, a null version time becomes ``load_time``.
-        Keys, families, qualifiers and values are kept byte for byte.
+        Keys, families, qualifiers and values are kept byte for byte. Every load is a
+        new segment unless one is named; a named one is replaced.
         """
-        segment = segment or segment_name("bulk", 0)
+        segment = segment or segment_name(unique_writer_id("bulk"), 0)
         src = bulk.select(*[F.col(f.name).cast(f.dataType) for f in BULK_SCHEMA.fields])
         version_ts = F.coalesce(F.col("version_ts"), F.lit(load_time).cast("timestamp"))
         good = src.where(F.col("value").isNotNull()).select(
@@ -105,17 +118,25 @@ class CellTable:
         return path_exists(self.spark, self.path)
 
     def stored(self, months: list[str] | None = None) -> DataFrame:
-        """Stored rows with their segment. With ``months``, only those month folders are listed."""
+        """Stored rows with their segment, without replaced ones. With ``months``, only those folders are listed."""
         reader = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.path)
-        if months is not None:
-            paths = [f"{self.path}/ym={m}" for m in months]
-            paths = [p for p in paths if path_exists(self.spark, p)]
-            if not paths:
-                return self.spark.createDataFrame([], STORED_SCHEMA)
-            return reader.parquet(*paths)
-        if not self.exists():
+        paths = [self.path] if months is None else [f"{self.path}/ym={m}" for m in months]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return reader.parquet(self.path)
+        rows = reader.parquet(*paths)
+        for month, segments in self.replaced().items():
+            if months is None or month in months:
+                rows = rows.where((F.col("ym") != month) | ~F.col("segment").isin(sorted(segments)))
+        return rows
+
+    def replaced(self) -> dict[str, set[str]]:
+        """The segments that compaction has replaced, by month."""
+        found: dict[str, set[str]] = {}
+        if path_exists(self.spark, f"{self.path}/_replaced"):
+            for row in self.spark.read.schema("ym string, segment string").parquet(f"{self.path}/_replaced").collect():
+                found.setdefault(row["ym"], set()).add(row["segment"])
+        return found
 
     def versions(self, months: list[str] | None = None) -> DataFrame:
         """Every distinct stored version: a version written twice appears once.
@@ -138,51 +159,29 @@ class CellTable:
 
     def months(self) -> list[str]:
         """Month partitions present, from the folder listing (no data is read)."""
-        if not self.exists():
-            return []
-        names = [s.getPath().getName() for s in self._list(self.path) if s.isDirectory()]
-        return sorted(n[3:] for n in names if n.startswith("ym="))
+        return folder_names(self.spark, self.path, "ym=")
 
     # -- maintenance -------------------------------------------------------
-    def compact_closed_months(self, open_month: str, staging: str | None = None) -> list[str]:
+    def compact_closed_months(self, open_month: str) -> list[str]:
         """Keep only the current version of each cell in every month before ``open_month``.
 
-        The current cells of the closed months are first written to a staging
-        table in the shared folder, then each closed month folder is replaced by
-        its staged cells. Open months are not touched. Executor losses are
-        retried by Spark; if the application itself stops while months are being
-        replaced, call again with ``staging`` set to the folder it was using
-        (``self.last_staging``): the staged cells are the complete current state
-        of those months, so the replacement resumes without recomputing them from
-        a partly replaced table. Returns the months compacted.
+        Each month's current cells are written as a new segment first; only then are the
+        segments they came from listed as replaced. Stopped at any point, the table still
+        gives the same current cells. Months that hold one compacted segment only are
+        skipped. Returns the months compacted.
         """
         from loadcurve.operators.cells import latest_versions
-        staged_schema = StructType([f for f in CELL_SCHEMA.fields])
-        if staging is not None and path_exists(self.spark, f"{staging}/_SUCCESS"):
-            closed = sorted({p.getPath().getName()[3:] for p in self._list(staging)
-                             if p.isDirectory() and p.getPath().getName().startswith("ym=")})
-        else:
-            closed = [m for m in self.months() if m < open_month]
-            if not closed:
-                return []
-            staging = staging or new_run_dir(self.spark, "compact-staging")
-            latest_versions(self.versions(closed)).write.mode("overwrite").partitionBy("ym").parquet(staging)
-        self.last_staging = staging
-        segment = segment_name("compact", 0)
-        for month in closed:
-            month_cells = self.spark.read.schema(staged_schema).option("basePath", staging) \
-                .parquet(f"{staging}/ym={month}").drop("ym")
-            (month_cells.withColumn("segment", F.lit(segment))
-                .write.mode("overwrite").option("partitionOverwriteMode", "static")
-                .partitionBy("segment")
-                .parquet(f"{self.path}/ym={month}"))
-        return closed
-
-    def _list(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return list(fs.listStatus(hpath))
+        replaced, done = self.replaced(), []
+        for month in (m for m in self.months() if m < open_month):
+            live = set(folder_names(self.spark, f"{self.path}/ym={month}", "segment=")) - replaced.get(month, set())
+            if not live or len(live) == 1 and next(iter(live)).startswith("compact"):
+                continue
+            rows = self.stored([month]).where(F.col("segment").isin(sorted(live)))
+            self.write(latest_versions(rows.select(*CELL_COLUMNS)), segment_name(unique_writer_id("compact"), 0))
+            self.spark.createDataFrame([(month, x) for x in sorted(live)], "ym string, segment string") \
+                .coalesce(1).write.mode("append").parquet(f"{self.path}/_replaced")
+            done.append(month)
+        return done
 
 
 def fresh_table(spark: SparkSession, label: str = "cells") -> CellTable:

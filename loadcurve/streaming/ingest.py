@@ -13,7 +13,7 @@ a new writer id and never touches earlier output.
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -40,36 +40,37 @@ UNMATCHED_SCHEMA = StructType([StructField("kind", StringType()), StructField("p
                                StructField("last_arrival", TimestampType())])
 
 
-def writer_id_for(checkpoint: str) -> str:
-    """A writer id derived from the checkpoint location: stable across restarts, new per checkpoint."""
-    return "s" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+def writer_id_for(spark, checkpoint: str) -> str:
+    """A writer id from the query id that Spark keeps in the checkpoint: the same after
+    restarts, and new when a fresh checkpoint takes the place of an old one."""
+    return "s" + json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"].replace("-", "")
 
 
-def reject_totals(spark, path: str) -> RunningTotals:
-    return RunningTotals(spark, path, ["kind", "reason"], sums=["messages"])
+def reject_totals(spark, path: str, writer: str = "default") -> RunningTotals:
+    return RunningTotals(spark, path, ["kind", "reason"], sums=["messages"], writer=writer)
 
 
-def month_totals(spark, path: str) -> RunningTotals:
-    return RunningTotals(spark, path, ["ym"], sums=["messages", "versions"])
+def month_totals(spark, path: str, writer: str = "default") -> RunningTotals:
+    return RunningTotals(spark, path, ["ym"], sums=["messages", "versions"], writer=writer)
 
 
-def unmatched_totals(spark, path: str) -> RunningTotals:
+def unmatched_totals(spark, path: str, writer: str = "default") -> RunningTotals:
     return RunningTotals(spark, path, ["kind", "point_id"], sums=["messages"],
-                         mins=["first_arrival"], maxs=["last_arrival"])
+                         mins=["first_arrival"], maxs=["last_arrival"], writer=writer)
 
 
-def _update_totals(classified: DataFrame, totals_dir: str, batch_id: int) -> None:
+def _update_totals(classified: DataFrame, totals_dir: str, batch_id: int, writer: str) -> None:
     spark = classified.sparkSession
     rejected = classified.where(F.col("outcome") != ACCEPTED)
-    reject_totals(spark, f"{totals_dir}/rejects").update(
+    reject_totals(spark, f"{totals_dir}/rejects", writer).update(
         rejected.groupBy("kind", F.col("outcome").alias("reason")).agg(F.count(F.lit(1)).alias("messages")),
         batch_id)
-    month_totals(spark, f"{totals_dir}/months").update(
+    month_totals(spark, f"{totals_dir}/months", writer).update(
         classified.where(F.col("outcome") == ACCEPTED)
         .groupBy(year_month(F.col("arrival_ts")).alias("ym"))
         .agg(F.count(F.lit(1)).alias("messages"))
         .withColumn("versions", F.col("messages") * READINGS_PER_CURVE), batch_id)
-    unmatched_totals(spark, f"{totals_dir}/unmatched").update(
+    unmatched_totals(spark, f"{totals_dir}/unmatched", writer).update(
         classified.where(F.col("outcome") == "unmatched").groupBy("kind", "point_id").agg(
             F.count(F.lit(1)).alias("messages"), F.min("arrival_ts").alias("first_arrival"),
             F.max("arrival_ts").alias("last_arrival")), batch_id)
@@ -91,14 +92,14 @@ def start_ingest_stream(messages: DataFrame, lookup_source: LookupSource, cells:
     ``on_batch`` runs after each batch's writes, between batches, so table
     maintenance such as compacting closed months belongs there.
     """
-    writer = writer_id or writer_id_for(checkpoint)
     stream = messages.dropDuplicates(POSITION) if dedupe_across_batches else messages
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        writer = writer_id or writer_id_for(spark, checkpoint)
         batch = batch.persist()
         try:
-            hook = (lambda c: _update_totals(c, totals_dir, batch_id)) if totals_dir else None
+            hook = (lambda c: _update_totals(c, totals_dir, batch_id, writer)) if totals_dir else None
             # Positions are already unique when the state store removed repeats.
             report = ingest_batch(spark, batch, lookup_source, cells, rejects_path,
                                   segment_name(writer, batch_id), family=family,

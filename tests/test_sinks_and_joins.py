@@ -83,13 +83,10 @@ def test_key_positions_across_many_partitions(spark):
         assert [got[(ym, k, q)] for k, q in ordered] == list(range(1, len(ordered) + 1))
 
 
-def test_compaction_resumes_from_its_staged_cells(spark, data_dir):
+def test_compaction_keeps_current_cells_and_is_done_once(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     table = store.imported_table(spark, base)
     before = _rows(latest_versions(table.versions()))
-    first = table.compact_closed_months("202604")
-    staging = table.last_staging
-    # Replaying the replacement from the staged cells gives the same table.
-    again = table.compact_closed_months("202604", staging=staging)
-    assert again == first
+    assert table.compact_closed_months("202604") == [m for m in table.months() if m < "202604"]
     assert _rows(latest_versions(table.versions())) == before
+    assert table.compact_closed_months("202604") == []
