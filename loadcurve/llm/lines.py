@@ -26,7 +26,7 @@ MIN_CHARS = 20
 COPY_PERCENT = 30
 
 # Frequent letters, whose counts tell most lines apart before their texts are read.
-_LETTERS = "etaoinshrdlu"
+_LETTERS = "etaoinshrdlucmfwgypb"
 
 
 def _segment(length: str, part: int, parts: int) -> tuple[str, str]:
@@ -61,7 +61,7 @@ def _letter_bits(line: str) -> str:
     parts = []
     for k, letter in enumerate(_LETTERS):
         count = f"((length({line}) - length(replace({line}, '{letter}', ''))) & 3)"
-        parts.append(f"shiftleft({count} ^ shiftright({count}, 1), {2 * k})")
+        parts.append(f"shiftleft(cast({count} ^ shiftright({count}, 1) as long), {2 * k})")
     return " | ".join(parts)
 
 
