@@ -74,7 +74,7 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def curve_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document lies in shards written along a Hilbert curve through language, source and length."""
     written = shards.write_shards(_read(spark, base_dir, "documents"), new_run_dir(spark, "document-shards"),
-                                  ["lang", "source", "n_chars"], ["doc_id", "text"])
+                                  ["lang", "source", "n_chars"], ["doc_id"])
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return written.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                           F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -79,7 +79,7 @@ def curve_position(docs: DataFrame, columns: list[str], bits: int = BITS) -> Col
 def write_shards(docs: DataFrame, path: str, columns: list[str], order: list[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:
     """Write ``docs`` to ``path`` in folders ``shard=0`` and so on, and return it read back.
 
-    Rows are sorted by curve position, then by the columns in ``order``. Shards are
+    Rows are sorted by curve position, then by the short columns in ``order``. Shards are
     runs of this order whose row counts differ by at most one; ``slot`` is a row's
     place in its shard, from 0. Fewer rows than shards leave the last shards empty.
     Nulls are in order like other values; repeated rows take places of their own.
@@ -87,12 +87,13 @@ def write_shards(docs: DataFrame, path: str, columns: list[str], order: list[str
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    keys = ["_curve", *order]
-    placed = docs.withColumn("_curve", curve_position(docs, columns, bits))
+    # The driver samples these keys, so they end with a hash instead of long values.
+    keys = ["_curve", *order, "_hash"]
+    placed = docs.withColumns({"_hash": F.xxhash64(*docs.columns), "_curve": curve_position(docs, columns, bits)})
     ordered = placed.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
     # Written before ranks are read off it, so a repeated task cannot deal rows anew.
     staged = new_run_dir(spark, "curve-order")
-    ordered.write.parquet(staged)
+    ordered.write.option("compression", "zstd").parquet(staged)
     ordered = spark.read.schema(ordered.schema).parquet(staged)
     part = F.shiftright("_at", 33)
     counts = {row["part"]: row["count"] for row in ordered.groupBy(part.alias("part")).count().collect()}
@@ -106,7 +107,7 @@ def write_shards(docs: DataFrame, path: str, columns: list[str], order: list[str
     shard = F.expr(f"cast(_rank * {shards} div {max(1, total)} as int)")
     start = F.expr(f"(cast(shard as long) * {total} + {shards - 1}) div {shards}")
     final = ordered.withColumn("_rank", rank).withColumn("shard", shard).withColumn("slot", F.col("_rank") - start)
-    final = final.drop("_rank", "_at", "_curve")
-    final.write.partitionBy("shard").parquet(path)
+    final = final.drop("_rank", "_at", "_curve", "_hash")
+    final.write.option("compression", "zstd").partitionBy("shard").parquet(path)
     schema = T.StructType([*(x for x in final.schema if x.name != "shard"), T.StructField("shard", T.IntegerType())])
     return spark.read.schema(schema).parquet(path)
