@@ -15,12 +15,14 @@ groups of equally many tokens.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,61 +34,62 @@ STEP_TOKENS = 1 << 16
 # Distinct strings between spaces whose ids a task remembers; about 200 bytes each.
 REMEMBERED = 300_000
 
+# Latin letters, then any marks but apostrophes, which can begin a token with letters.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
+
 
 class TextEncoder:
-    """Token ids of whole texts, where spaces always part tokens.
+    """Token ids of whole texts, where spaces and line ends always part tokens.
 
-    The tokenizer sees every distinct string between two spaces once; texts are put
-    together from these. Only for tokenizers that drop spaces, fold case, and part
-    letters from other characters before they merge, as ``word_bpe_49k.json`` does.
+    The tokenizer sees every distinct string between two of them once; texts are put
+    together from these. Only for tokenizers that drop white space, fold case, part
+    letters from other characters and then merge bytes, as ``word_bpe_49k.json`` does.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
-        self.marks = {"": []} | {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.marks: dict[str, list[int]] = {"": []}
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.start, self.length, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _ids(self, word: str) -> list[int]:
+        """A word's ids; where there is nothing to normalise but the case, straight from the merges."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, marks = plain[1].lower(), plain[2]
+        if marks not in self.marks:
+            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        tokens = self.tokenizer.model.tokenize(letters if letters.isascii() else self.as_bytes(letters)[0][0])
+        return [token.id for token in tokens] + self.marks[marks]
+
     def _learn(self, words: list[str]) -> None:
-        found: list[list[int]] = [[]] * len(words)
-        other = []
-        for k, word in enumerate(words):
-            mark = word[-1:] if word[-1:] in self.marks else ""
-            letters = word[:-1] if mark else word
-            if letters.isascii() and letters.isalpha():  # nothing to normalise but the case
-                found[k] = [token.id for token in self.tokenizer.model.tokenize(letters.lower())] + self.marks[mark]
-            else:
-                other.append(k)
-        for first in range(0, len(other), 5000):  # few at once: their offsets and strings take room
-            part = other[first:first + 5000]
-            for k, encoding in zip(part, self.tokenizer.encode_batch_fast([words[k] for k in part], add_special_tokens=False)):
-                found[k] = encoding.ids
+        found = list(map(self._ids, words))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.start = np.concatenate((self.start, len(self.pool) + np.cumsum(lengths) - lengths))
         self.length = np.concatenate((self.length, lengths))
         self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, without special tokens."""
-        split = [text.split(" ") for text in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of a string column without nulls, without special tokens."""
         if len(self.known) > self.remembered:
             self._forget()
-        new = set().union(*split).difference(self.known)
-        if new:
-            self._learn(list(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            lengths = self.length[at]
-            ends = np.cumsum(lengths)
-            out.append(self.pool[np.repeat(self.start[at] - ends + lengths, lengths) + np.arange(ends[-1])])
-        return out
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if new := [word for word in distinct if word not in self.known]:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        lengths = self.length[at]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.pool[np.repeat(self.start[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum(pc.list_value_length(split).to_numpy())[:-1]])
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -189,7 +192,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 found: list[tuple] = []
-                for name, tokens in zip(part.column(0).to_pylist(), encode(part.column(1).fill_null("").to_pylist())):
+                for name, tokens in zip(part.column(0).to_pylist(), encode(part.column(1).fill_null(""))):
                     tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
                     ids[documents], left[documents] = (name, tokens), len(tokens)
                     found += rows(packer.add(documents, len(tokens)))
