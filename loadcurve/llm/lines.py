@@ -35,32 +35,27 @@ def _segment(length: str, part: int, parts: int) -> tuple[str, str]:
     return f"(1 + {part} * ({length} div {parts}) + {late})", f"({length} div {parts} + if({part} >= {parts} - {length} % {parts}, 1, 0))"
 
 
-def _index(edits: int) -> list[str]:
-    """SQL for the hashes under which a line of ``n`` characters is found."""
-    rows = []
-    for part in range(edits + 1):
-        start, size = _segment("n", part, edits + 1)
-        rows.append(f"xxhash64({part}, n, substring(line, cast({start} as int), cast({size} as int)))")
-    return rows
-
-
-def _probes(edits: int) -> list[str]:
-    """SQL for the hashes of all places where a segment of a line of ``n`` characters or fewer can lie."""
-    rows = []
+def _keys(edits: int) -> list[str]:
+    """SQL for the hashes of all places where a segment of a line of ``n`` characters or fewer can lie.
+
+    Those of the line's own segments, under which others find it, come first.
+    """
+    own, other = [], []
     for shorter in range(edits + 1):
         for part in range(edits + 1):
             start, size = _segment(f"(n - {shorter})", part, edits + 1)
             rest = edits - part
             for shift in range(max(-part, shorter - rest), min(part, shorter + rest) + 1):
-                rows.append(f"xxhash64({part}, n - {shorter}, substring(line, cast({start} + {shift} as int), cast({size} as int)))")
-    return rows
+                (other if shorter or shift else own).append(
+                    f"xxhash64({part}, n - {shorter}, substring(line, cast({start} + {shift} as int), cast({size} as int)))")
+    return own + other
 
 
 def _letter_bits(line: str) -> str:
     """SQL for two bits per letter that differ in at most one bit when its count changes by one."""
     parts = []
     for k, letter in enumerate(_LETTERS):
-        count = f"((length({line}) - length(replace({line}, '{letter}', ''))) & 3)"
+        count = f"((octet_length({line}) - octet_length(replace({line}, '{letter}', ''))) & 3)"
         parts.append(f"shiftleft(cast({count} ^ shiftright({count}, 1) as long), {2 * k})")
     return " | ".join(parts)
 
@@ -92,9 +87,10 @@ def edit_distance(a: str, b: str, edits: int = EDITS) -> Column:
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b) hashes of distinct lines within ``edits`` of each other; ``lines`` has (hash, line)."""
-    distinct = lines.dropDuplicates(["hash"]).withColumn("n", F.length("line")).withColumn("letters", F.expr(_letter_bits("line")))
-    index, probes = (distinct.select("hash", "letters", F.explode(F.array(*map(F.expr, keys))).alias("key")).alias(name)
-                     for name, keys in (("x", _index(edits)), ("y", _probes(edits))))
+    distinct = lines.select("hash", "line").distinct().withColumn("n", F.length("line"))
+    keys = stage_table(distinct.select("hash", F.expr(_letter_bits("line")).alias("letters"), F.array(*map(F.expr, _keys(edits))).alias("keys")), "line-keys")
+    index = keys.select("hash", "letters", F.explode(F.slice("keys", 1, edits + 1)).alias("key")).alias("x")
+    probes = keys.select("hash", "letters", F.explode("keys").alias("key")).alias("y")
     pairs = index.join(probes, F.expr(
         f"x.key = y.key and x.hash != y.hash and bit_count(x.letters ^ y.letters) <= {2 * edits}"))
     pairs = stage_table(pairs.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct(), "line-pairs")
