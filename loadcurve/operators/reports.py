@@ -130,9 +130,11 @@ def registry_integrity_report(points: DataFrame, sites: DataFrame, headers: Data
         .agg(F.count_distinct("mped_id").alias("_uses"))
     curve_ids = headers.select(F.col("point_id").alias("mped_id")).distinct() \
         .withColumn("_curves", F.lit(True))
-    p = points.select("mped_id", "mp_id", "meter_id") \
+    ids = points.select("mped_id", "mp_id", "meter_id")
+    # Points without a meter stay out of the meter join, which would gather them in one task.
+    p = ids.join(meter_use, "meter_id") \
+        .unionByName(ids.where(F.col("meter_id").isNull()), allowMissingColumns=True) \
         .join(site_stats, "mp_id", "left") \
-        .join(meter_use, "meter_id", "left") \
         .join(curve_ids, "mped_id", "left")
     problems = F.array(
         F.when(F.col("meter_id").isNull(), F.lit("null_meter")),
