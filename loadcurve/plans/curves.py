@@ -256,7 +256,9 @@ def approx_voltage_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_meters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct meters writing to each city and area per month."""
-    return reports.approx_meters_per_area(cell_versions(spark, base_dir))
+    # All cells of a curve name the same month, area and meter, so its first one is enough.
+    first = classified_messages(spark, base_dir).withColumn("readings", F.slice("readings", 1, 1))
+    return reports.approx_meters_per_area(build_cells(first))
 
 
 def cross_kind_cell_collisions(spark: SparkSession, base_dir: str) -> DataFrame:

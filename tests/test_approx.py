@@ -11,7 +11,7 @@ from loadcurve.plans import curves
 def test_meters_per_area_estimate_within_bounds(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     versions = curves.cell_versions(spark, base)
-    est = reports.approx_meters_per_area(versions)
+    est = curves.approx_meters_per_area(spark, base)
     exact = reports.well_formed_cells(versions).groupBy("ym", "city_code", "tg_id") \
         .agg(F.count_distinct("qualifier").alias("exact"))
     rows = est.join(exact, ["ym", "city_code", "tg_id"], "full").collect()
