@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from ..session import stage_table
 from .components import connected_components, join_small
+from .jaccard import SIMILARITY_PERCENT
+from .shingles import SHINGLE_WORDS
 
 EDITS = 2
 # Shorter lines are never removed: list marks, closing brackets and the like.
 MIN_CHARS = 20
-# A document with a larger share of repeated text is a copy as a whole. It is left
-# complete, for document-level deduplication to keep or drop.
+# A document with a larger share of repeated text may be a copy as a whole. If it nearly
+# equals an earlier one, it is left complete, for document-level deduplication to drop.
 COPY_PERCENT = 30
+# Copies of one document that are compared with it in one place.
+COPIES = 100
 
 # Frequent letters, whose counts tell most lines apart before their texts are read.
 _LETTERS = "etaoinshrdlucmfwgypb"
@@ -101,6 +105,39 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return both.where(edit_distance("left", "right", edits) <= edits).select("a", "b")
 
 
+def _word_runs(text: str) -> Column:
+    """Hashes of the distinct word n-grams of a string column, as document-level deduplication forms them."""
+    return F.expr(f"""
+        transform(array(filter(split(translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '\\\\s+'), x -> x != '')), words ->
+          array_distinct(transform(sequence(1, greatest(1, size(words) - {SHINGLE_WORDS - 1})), i -> xxhash64(slice(words, i, {SHINGLE_WORDS})))))[0]""")
+
+
+def _without(text: Column, repeated: str) -> Column:
+    """A text without the lines whose numbers the column ``repeated`` lists."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(repeated, at)), "\n")
+
+
+def _copies(texts: DataFrame, repeated: DataFrame, copy_percent: int) -> DataFrame:
+    """(finger) of documents that nearly equal what stays of the document that most of their repeated lines come from.
+
+    ``texts`` has (finger, text), ``repeated`` the numbers, characters and main holder of each document's repeated lines.
+    """
+    found = join_small(texts, repeated, "finger")
+    much = F.expr(f"chars * 100 > {copy_percent} * length(text)")
+    large = stage_table(found.where(much).select("finger", "holder", "mostly").distinct(), "line-copies")
+    # A holder that is largely repeated itself may lose most of its text, so nothing is left whole for its sake.
+    pairs = large.where("mostly").select("finger", "holder").join(large.select(F.col("finger").alias("holder")), "holder", "left_anti")
+    parts = pairs.groupBy("holder").agg(F.expr(f"1 + count(*) div {COPIES}").alias("parts"))
+    pairs = stage_table(pairs.join(parts, "holder").withColumn("part", F.expr("pmod(hash(finger), parts)")), "line-copies")
+    holders = pairs.select(F.col("holder").alias("finger"), "parts").distinct()
+    kept = join_small(join_small(texts, holders, "finger").dropDuplicates(["finger"]), repeated.select("finger", "repeated"), "finger", "left")
+    kept = kept.select(F.col("finger").alias("holder"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
+                       F.when(F.col("repeated").isNull(), F.col("text")).otherwise(_without(F.col("text"), "repeated")).alias("kept"))
+    whole = join_small(texts, pairs.select("finger", "holder", "part"), "finger").dropDuplicates(["finger"])
+    both = whole.join(kept, ["holder", "part"]).select("finger", _word_runs("text").alias("own"), _word_runs("kept").alias("held"))
+    return both.where(f"size(array_intersect(own, held)) * 100 >= {SIMILARITY_PERCENT} * size(array_union(own, held))").select("finger")
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS,
                         min_chars: int = MIN_CHARS, copy_percent: int = COPY_PERCENT) -> DataFrame:
     """``docs`` without lines that repeat an earlier one, plus ``n_lines``, ``n_repeated`` and ``n_dropped``.
@@ -108,9 +145,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Lines within ``edits`` of each other, directly or through others, are one line. It
     stays where the smallest (id, text hash, line number) has it. Lines of fewer than
     ``min_chars`` characters never count as repeated, nor do the lines of rows that
-    repeat an earlier row's id and text. Where repeats make up more than
-    ``copy_percent`` of the characters, the text stays as it is. Null texts stay null;
-    columns of ``docs`` called like an added one are replaced.
+    repeat an earlier row's id and text. A text stays as it is where repeats make up more
+    than ``copy_percent`` of its characters, most of them come from one earlier document,
+    and its word n-grams overlap with what stays of that one so far that document-level
+    deduplication groups the two. Null texts stay null; columns of ``docs`` called like an
+    added one are replaced.
     """
     finger = F.xxhash64(id_col, text_col)
     lines = docs.where(F.length(text_col) >= min_chars).select(
@@ -121,17 +160,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = join_small(places, groups.withColumnRenamed("node", "hash"), "hash", "left")
     places = stage_table(places.select("id", "finger", "at", "chars", F.coalesce("component", "hash").alias("line")), "line-places")
     first = places.groupBy("line").agg(F.min(F.struct("id", "finger", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = places.join(first, "line").where("struct(id, finger, at) != first").groupBy("finger").agg(
+    repeated = places.join(first, "line").where("struct(id, finger, at) != first").groupBy("finger", F.col("first.finger").alias("holder")).agg(
         F.collect_list("at").alias("repeated"), F.sum("chars").alias("chars"))
-    repeated = stage_table(repeated, "repeated-lines")
+    repeated = repeated.groupBy("finger").agg(
+        F.flatten(F.collect_list("repeated")).alias("repeated"), F.sum("chars").alias("chars"),
+        F.max(F.when(F.col("holder") != F.col("finger"), F.struct("chars", "holder"))).alias("main"))
+    repeated = stage_table(repeated.select("finger", "repeated", "chars", "main.holder", F.expr("coalesce(main.chars * 2 > chars, false)").alias("mostly")), "repeated-lines")
+    copies = _copies(docs.select(finger.alias("finger"), F.col(text_col).alias("text")), repeated, copy_percent)
+    repeated = stage_table(repeated.select("finger", "repeated").join(copies.withColumn("copy", F.lit(True)), "finger", "left"), "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), finger.alias("finger"))
     rows = join_small(rows, repeated, "finger", "left")
     text = F.col("row").getField(text_col)
-    lines_of = F.split(text, "\n")
-    drops = F.coalesce(F.col("chars") * 100 <= copy_percent * F.length(text), F.lit(False))
-    kept = F.array_join(F.filter(lines_of, lambda line, at: ~F.array_contains("repeated", at)), "\n")
-    added = {"n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines_of)), "n_repeated": F.coalesce(F.size("repeated"), F.lit(0)),
+    drops = F.col("repeated").isNotNull() & F.col("copy").isNull()
+    added = {"n_lines": F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))), "n_repeated": F.coalesce(F.size("repeated"), F.lit(0)),
              "n_dropped": F.when(drops, F.size("repeated")).otherwise(0)}
     same = [F.col("row").getField(name).alias(name) for name in docs.columns if name not in (text_col, *added)]
-    return rows.select(F.when(drops, kept).otherwise(text).alias(text_col), *same, *(x.alias(name) for name, x in added.items())).select(
+    return rows.select(F.when(drops, _without(text, "repeated")).otherwise(text).alias(text_col), *same, *(x.alias(name) for name, x in added.items())).select(
         *(name for name in docs.columns if name not in added), *added)

@@ -116,6 +116,16 @@ def test_repeated_lines_go_but_copies_stay_whole(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_go_from_documents_that_equal_no_earlier_one(spark):
+    a, b, c, d, e, f = (" ".join(sentence(20, 70 + i)) for i in range(6))
+    made = [a + "\n" + b, c + "\n" + a, d + "\n" + d + "\n" + d, e + "\n" + a + "\n" + c, "\n".join((e, f, "x")), "\n".join((e, f, "y"))]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [a + "\n" + b, c, d, e, f + "\nx", "y"]
+    copy = [b + "\n" + " ".join(sentence(60, 81)) + "\n" + c, b + "\n" + " ".join([*sentence(60, 81)[:-1], "changed", "words"]) + "\n" + c]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(copy)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == copy and found[1].n_repeated == 2
+
+
 def test_vector_links_equal_brute_force(spark):
     r = np.random.default_rng(1)
     centres = r.normal(size=(40, 16))
