@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.llm import contamination, jaccard, language, lines, packing
-from loadcurve.session import new_run_dir
+from loadcurve.session import new_run_dir, stage_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,9 +33,18 @@ def _keep(docs: DataFrame, fingers: DataFrame, how: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near copies, and all others."""
-    groups = jaccard.ngram_groups(docs)
-    return _keep(docs, groups.where("not first"), "left_anti")
+    """One document of every group of near copies, and all others.
+
+    Rows that repeat both id and text, or the text without an id, are copies too. Rows
+    without words belong to no group and all stay.
+    """
+    groups = stage_table(jaccard.ngram_groups(docs).select("finger", "n_shingles", "first"), "near-copies")
+    again = groups.where("first and n_shingles > 0").groupBy("finger").count().where("count > 1").select("finger")
+    again = stage_table(again, "repeated-rows")
+    others = _keep(docs, groups.where("not first").select("finger").unionByName(again), "left_anti")
+    hashed = docs.withColumn("_finger", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    one = hashed.join(again.withColumnRenamed("finger", "_finger"), "_finger", "left_semi").dropDuplicates(["_finger"])
+    return others.unionByName(one.select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

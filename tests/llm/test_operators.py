@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadcurve.llm import contamination, hosts, jaccard, language, likelihood, lines, markup, packing, shards, vectors
 
 SYLLABLES = ["ba", "ke", "lo", "mi", "nu", "ra", "so", "ti", "vé", "zu"]
@@ -64,6 +65,13 @@ def test_ngram_groups_are_those_of_all_pairs(spark, texts):
     assert jaccard.ngram_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, texts):
+    rows = [(1, texts[0], "x")] * 3 + [(None, texts[5], "x")] * 4 + [(2, texts[0], "x"), (3, texts[60], "x"), (4, "", "x"), (4, "", "x"), (None, None, "x")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, texts[0], "x"), (None, texts[5], "x"), (3, texts[60], "x"), (4, "", "x"), (4, "", "x"), (None, None, "x")], key=str)
+
+
 def test_contamination_matches_a_scan_for_every_window(spark, texts):
     items = [(0, " ".join(texts[0].split()[:30]).upper()), (1, "two words"), (2, None), (3, ""), (4, "one"), (5, " ".join(texts[8].split()[50:63]))]
     docs = table(spark, texts + ["x " + texts[0][:200] + " two, WORDS " + texts[8]])
