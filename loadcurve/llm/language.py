@@ -118,11 +118,12 @@ def fit(texts: list[str], labels: list[str], dimensions: int = DIMENSIONS, epoch
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``texts_per_language`` whole texts of each language, chosen by the texts' hash.
 
-    Rows with a null text or language are passed over. Without any labelled text,
+    Copies of a text count once. Rows with a null text or language are passed over. Without any labelled text,
     the model knows no language and predicts ``und``.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))))

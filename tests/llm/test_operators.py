@@ -201,6 +201,17 @@ def test_language_of_held_out_texts(spark):
     assert language.predict(docs.limit(2), language.train(docs.limit(0))).where("lang_pred = 'und'").count() == 2
 
 
+def test_languages_are_learned_from_different_texts_however_often_one_is_copied(spark):
+    r = random.Random(6)
+    kinds = {"aa": "ba be bi bo bu da".split(), "bb": "szcz rz prz ści ą ę".split()}
+    rows = [(" ".join("".join(r.choices(kinds[k], k=3)) for _ in range(30)), k, 1) for _ in range(60) for k in kinds]
+    rows[0] = (*rows[0][:2], 200_000)
+    docs = spark.createDataFrame(rows, "text string, lang string, copies int")
+    model = language.train(docs.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))), texts_per_language=60)
+    found = language.predict(docs.where("lang = 'aa'"), model).collect()
+    assert model.languages == ["aa", "bb"] and np.mean([x.lang_pred == "aa" for x in found]) > 0.95
+
+
 def test_likelihood_prefers_texts_like_the_corpus(spark):
     r = random.Random(2)
     rows = [(i, " ".join(f"a{k % 10} b{k % 10} c{k % 10}" for k in (r.randrange(10) for _ in range(60)))) for i in range(200)]
