@@ -1,18 +1,20 @@
-"""Main text of web pages: markup first, then a host's repeated passages by suffix array.
+"""Main text of web pages: markup first, then a host's repeated passages.
 
 A page's markup says most: what stands in menus, forms, adverts and the like goes, and
 if the page marks its article, the article is the result. Copies of an article on
 several pages of a host are articles all the same, so their text is never judged by
 its repetition.
 
-The blocks of text outside any such mark are judged by the host's other pages. Their
-words are put one after the other, and a suffix array over them finds every run of
-words that occurs on more than one page. A block that is mostly covered by such runs is
-boilerplate; the others are kept where a page marks no article.
+The blocks of text outside any such mark are judged by the host's other pages. Every run
+of a few words in them is dealt out by its hash and its host's, so that equal runs meet
+however many pages the host has, and those that occur on more than one page are known. A
+block that is mostly covered by such runs is boilerplate; the others are kept where a page
+marks no article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -23,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage_table
+from .components import join_small
 from .hosts import url_host
+from .shingles import mix
 
 # Words of the shortest repeated run that counts, and the covered share that condemns a block.
 RUN_WORDS = 8
 COVERED = 0.5
-# Pages of one host whose words one task sorts; larger hosts are dealt into parts.
-PAGES_PER_GROUP = 5000
 
 MAIN, OPEN, DROPPED = 0, 1, 2
 
@@ -100,37 +102,28 @@ def blocks(page: str) -> list[tuple[int, str]]:
     return found
 
 
-def covered_words(tokens: np.ndarray, pages: np.ndarray, run: int) -> np.ndarray:
-    """Which tokens lie in a run of ``run`` or more that occurs on another page as well.
+def _page_runs(texts: list[str], host: int, run: int, codes: dict[str, int]) -> tuple[np.ndarray, list[int]]:
+    """Hashes of all runs of ``run`` words of a page, by where they start, and the number of words of each block.
 
-    Sorts all suffixes by their first tokens, doubling their number until it reaches
-    ``run``; suffixes that are then equal and of different pages mark what they share.
+    ``codes`` keeps the hashes of words that were met before.
     """
-    n = len(tokens)
-    marked = np.zeros(n + 1, dtype=np.int64)
-    if n < run:
-        return marked[:n].astype(bool)
-    rank, known = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while known < run:
-        step = min(known, run - known)
-        pair = rank * (n + 1)
-        pair[:n - step] += rank[step:] + 1
-        rank, known = np.unique(pair, return_inverse=True)[1].astype(np.int64), known + step
-    # A run must end on the page it starts on.
-    whole = np.flatnonzero(pages[:n - run + 1] == pages[run - 1:])
-    order = whole[np.lexsort((pages[whole], rank[whole]))]
-    same, other = rank[order][1:] == rank[order][:-1], pages[order][1:] != pages[order][:-1]
-    group = np.concatenate(([0], np.cumsum(~same)))
-    several = np.zeros(int(group[-1]) + 1 if len(order) else 0, dtype=bool)
-    several[group[1:][same & other]] = True
-    starts = order[several[group]] if len(order) else order
-    np.add.at(marked, starts, 1)
-    np.subtract.at(marked, starts + run, 1)
-    return np.cumsum(marked[:n]) > 0
+    words, lengths = [], []
+    for text in texts:
+        split = text.split(" ")
+        for word in split:
+            if word not in codes:
+                codes[word] = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+            words.append(codes[word])
+        lengths.append(len(split))
+    values = np.array(words, np.uint64)
+    total = np.full(max(0, len(values) - run + 1), host & (1 << 64) - 1, np.uint64)
+    for k in range(run):
+        total = mix(total + values[k:k + len(total)])
+    return total.view(np.int64), lengths
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", run: int = RUN_WORDS,
-              covered: float = COVERED, pages_per_group: int = PAGES_PER_GROUP) -> DataFrame:
+              covered: float = COVERED) -> DataFrame:
     """(id, url, text, marked) of every row of ``pages``; ``marked`` says whether the page marks its article.
 
     In a block, character references are decoded and white space becomes one space;
@@ -152,31 +145,49 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(texts, pa.string()), pa.array(opened, pa.list_(pa.string()))],
                                                  ["id", "url", "row", "text", "open"])
 
-    def judge(group: pa.Table) -> pa.Table:
-        rows, opened = group["row"].to_pylist(), group["open"].to_pylist()
-        words: dict[str, int] = {}
-        tokens, owner, block = [], [], []
-        for page, texts in enumerate(opened):
-            for text in texts:
-                split = [words.setdefault(word, len(words)) for word in text.split(" ")]
-                tokens += split
-                owner += [page] * len(split)
-                block.append(len(split))
-        seen = covered_words(np.array(tokens, np.int64), np.array(owner, np.int64), run)
-        share = np.add.reduceat(seen, np.cumsum([0, *block[:-1]])) / np.array(block) if block else np.zeros(0)
-        at, kept = 0, []
-        for texts in opened:
-            kept.append("\n\n".join(text for k, text in enumerate(texts) if share[at + k] <= covered))
-            at += len(texts)
-        return pa.table({"row": pa.array(rows, pa.int64()), "kept": pa.array(kept, pa.string())})
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each run with the least and greatest page that has it."""
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part, codes = batch.slice(first, 500), {}
+                found = [_page_runs(texts, host, run, codes)[0] for host, texts in zip(part.column(0).to_pylist(), part.column(2).to_pylist())]
+                runs, rows = np.concatenate(found), np.repeat(part.column(1).to_numpy(), [len(x) for x in found])
+                order = np.lexsort((rows, runs))
+                runs, rows = runs[order], rows[order]
+                starts = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1]))[:len(runs)])
+                ends = np.append(starts[1:], len(runs))[:len(starts)] - 1
+                yield pa.RecordBatch.from_arrays([pa.array(runs[starts]), pa.array(rows[starts]), pa.array(rows[ends])], ["run", "least", "greatest"])
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes: dict[str, int] = {}
+            for host, row, texts in zip(*(column.to_pylist() for column in batch.columns)):
+                runs = np.unique(_page_runs(texts, host, run, codes)[0])
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), row, np.int64))], ["run", "row"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes: dict[str, int] = {}
+            kept = []
+            for host, texts, repeated in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
+                runs, lengths = _page_runs(texts, host, run, codes)
+                marks = np.zeros(sum(lengths) + 1, np.int64)
+                starts = np.flatnonzero(np.isin(runs, np.array(repeated or [], np.int64)))
+                np.add.at(marks, starts, 1)
+                np.subtract.at(marks, starts + run, 1)
+                seen = np.concatenate(([0], np.cumsum(np.cumsum(marks[:-1]) > 0)))
+                ends = np.cumsum([0, *lengths])
+                kept.append("\n\n".join(text for k, text in enumerate(texts) if seen[ends[k + 1]] - seen[ends[k]] <= covered * lengths[k]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.string())], ["id", "url", "text"])
 
     source = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.xxhash64(id_col, url_col, html_col).alias("row"), html_col)
     parsed = stage_table(source.mapInArrow(parse, "id long, url string, row long, text string, open array<string>"), "page-blocks")
-    candidates = parsed.where("size(open) > 0").select(url_host("url").alias("host"), "row", "open").dropDuplicates(["row"])
-    large = candidates.groupBy("host").count().where(F.col("count") > pages_per_group)
-    dealt = candidates.join(large, "host", "left").withColumn(
-        "part", F.expr(f"pmod(row, 1 + coalesce(count, 0) div {pages_per_group})"))
-    judged = dealt.select("host", "part", "row", "open").groupBy("host", "part").applyInArrow(judge, "row long, kept string")
-    unmarked = parsed.where("text is null").select("id", "url", "row").join(judged, "row", "left").select(
-        "id", "url", F.coalesce("kept", F.lit("")).alias("text"), F.lit(False).alias("marked"))
-    return parsed.where("text is not null").select("id", "url", "text", F.lit(True).alias("marked")).unionByName(unmarked)
+    opened = parsed.select("id", "url", "text", "row", F.xxhash64(url_host("url")).alias("host"), "open")
+    unmarked = opened.where("text is null")
+    spans = opened.where("size(open) > 0").select("host", "row", "open").mapInArrow(span, "run long, least long, greatest long")
+    repeated = stage_table(spans.groupBy("run").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest")).where(
+        "least < greatest").select("run"), "repeated-runs")
+    held = join_small(unmarked.where("size(open) > 0").select("host", "row", "open").mapInArrow(list_runs, "run long, row long"), repeated, "run", "left_semi")
+    held = held.groupBy("row").agg(F.collect_set("run").alias("repeated"))
+    judged = unmarked.join(held, "row", "left").select("id", "url", "host", "open", "repeated").mapInArrow(judge, "id long, url string, text string")
+    return parsed.where("text is not null").select("id", "url", "text", F.lit(True).alias("marked")).unionByName(judged.withColumn("marked", F.lit(False)))

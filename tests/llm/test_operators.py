@@ -233,3 +233,9 @@ def test_main_text(spark):
     found = {r.id: r.text for r in markup.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert [found[i] for i in range(4)] == [f"Text {i} about {i * 7} & more" for i in range(4)]
     assert found[10] == "A < B\n\none two\n\nthree" and found[11] == found[12] == ""
+
+
+def test_passages_of_two_pages_are_found_on_a_large_host(spark):
+    pages = [(i, f"http://a.b/{i}", f"<div>{' '.join(sentence(10, i // 2))}</div><div>Text {i}</div>" if i < 60 else f"<div>Text {i}</div>") for i in range(20_000)]
+    found = markup.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.id: r.text for r in found.collect()} == {i: f"Text {i}" for i in range(20_000)}
