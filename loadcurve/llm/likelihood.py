@@ -7,7 +7,8 @@ of the corpus' own kind scores high for its length, noise scores low.
 * Word counts cover the whole corpus. The most frequent words have vectors of their
   own, the rest share some by hash. Words are cut by frequency into classes; the
   network predicts the class, and a word's share of its class does the rest, so that
-  a prediction costs as much for large vocabularies as for small ones.
+  a prediction costs as much for large vocabularies as for small ones. The counts of
+  all words stay in a table, from which rarer words take their shares by a join.
 * Every partition trains on masked words of all its texts, starting from the same
   weights; the average of the results, weighted by words, starts the next round.
   Only weights are shuffled, in blocks.
@@ -16,13 +17,15 @@ of the corpus' own kind scores high for its length, noise scores low.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir, stage_table
+from .components import join_small
 from .shingles import chunks, text_column, word_hashes
 
 VOCABULARY = 8192
@@ -43,13 +46,17 @@ class WindowModel:
     """Vocabulary with each word's class and share of it, and the network's weights.
 
     ``weights`` holds, one after the other, the vectors of words before and after the
-    masked one, the output layer and its bias.
+    masked one, the output layer and its bias. ``counts`` is the path of a table with the
+    count of every word; those without a vector of their own, the last class, occur
+    ``rest`` times in all.
     """
 
     words: np.ndarray
     kind: np.ndarray
     log_share: np.ndarray
     weights: np.ndarray
+    counts: str
+    rest: int
     dimensions: int = DIMENSIONS
 
     def layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,24 +115,27 @@ def _vocabulary(docs: DataFrame, size: int, classes: int) -> WindowModel:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    path = new_run_dir(docs.sparkSession, "word-counts")
+    counts.write.parquet(path)
+    counts = docs.sparkSession.read.schema(counts.schema).parquet(path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
     top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
     words, n = np.array([r["word"] for r in top], np.int64).view(np.uint64), np.array([r["n"] for r in top], np.int64)
     # Classes hold about equal sums of root counts: single frequent words, many rare ones.
     root = np.sqrt(n)
     kind = np.minimum((np.cumsum(root) - root) / max(1, root.sum()) * (classes - 1), classes - 2).astype(np.int64)
     sums = np.bincount(kind, n, classes)
-    rest, unseen = max(1, (total or 0) - int(n.sum())), max(1, distinct - len(top))
+    rest = total - int(n.sum())
     share = np.log(n / sums[kind])
     order = np.argsort(words)
-    # The last class and share are those of all other words.
-    kind, share = np.append(kind[order], classes - 1), np.append(share[order], -np.log(max(1, min(rest, unseen))))
+    # The last class is that of all other words, whose shares are in the table.
+    kind, share = np.append(kind[order], classes - 1), np.append(share[order], 0.0)
     slots = len(words) + SHARED_VECTORS + 1
     random = np.random.default_rng(5)
     vectors = random.normal(0, 0.1, 2 * slots * DIMENSIONS)
-    known = np.append(sums[:-1], rest)
+    known = np.append(sums[:-1], max(1, rest))
     bias = np.log((known + 1) / (known + 1).sum())
-    return WindowModel(words[order], kind, share, np.concatenate((vectors, np.zeros(DIMENSIONS * classes), bias)).astype(np.float32))
+    return WindowModel(words[order], kind, share, np.concatenate((vectors, np.zeros(DIMENSIONS * classes), bias)).astype(np.float32), path, rest)
 
 
 def _train_round(docs: DataFrame, model: WindowModel, number: int, masked: float, rate: float) -> WindowModel:
@@ -134,7 +144,7 @@ def _train_round(docs: DataFrame, model: WindowModel, number: int, masked: float
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        model = WindowModel(start.words, start.kind, start.log_share, start.weights.copy(), start.dimensions)
+        model = replace(start, weights=start.weights.copy())
         before, after, output, bias = model.layers()
         seen = 0
         for batch in batches:
@@ -176,7 +186,7 @@ def _train_round(docs: DataFrame, model: WindowModel, number: int, masked: float
     for row in docs.select("text").mapInArrow(learn, schema).groupBy("block").applyInArrow(average, schema).collect():
         first = row["block"] * _WEIGHTS_PER_ROW
         weights[first:first + len(row["part"]) // 4] = np.frombuffer(row["part"], np.float32)
-    return WindowModel(model.words, model.kind, model.log_share, weights, model.dimensions)
+    return replace(model, weights=weights)
 
 
 def train(docs: DataFrame, text_col: str = "text", vocabulary: int = VOCABULARY, classes: int = CLASSES, rounds: int = ROUNDS,
@@ -193,8 +203,9 @@ def score(docs: DataFrame, model: WindowModel, id_col: str = "doc_id", text_col:
     """(id, n_words, log_likelihood, per_word) of every row of ``docs``.
 
     ``log_likelihood`` sums the natural logarithms of each word's probability given
-    the words around it; ``per_word`` is its mean, null for texts without words. Rows
-    that repeat an id are scored one by one. Other columns are ignored.
+    the words around it; ``per_word`` is its mean, null for texts without words. A word
+    that the corpus lacks counts like one that occurs once. Rows that repeat an id are
+    scored one by one. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -203,6 +214,7 @@ def score(docs: DataFrame, model: WindowModel, id_col: str = "doc_id", text_col:
         before, after, output, bias = model.layers()
         for batch in batches:
             n, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            rare, times, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(len(batch) + 1, np.int32)
             for row, hashes, bounds in _texts(batch.column(1)):
                 slots = model.slots(hashes)
                 padded, at = _contexts(model, slots, bounds), _at(bounds)
@@ -215,10 +227,28 @@ def score(docs: DataFrame, model: WindowModel, id_col: str = "doc_id", text_col:
                     chosen = logits[np.arange(len(logits)), kind[part]]
                     # Scores stay far from the limits of exp: hidden values are within -1 and 1.
                     log[part] += chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+                other = np.flatnonzero(word == len(model.words))
+                owner, values = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[other], hashes[other].view(np.int64)
+                order = np.lexsort((values, owner))
+                owner, values = owner[order], values[order]
+                new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (values[1:] != values[:-1])))[:len(values)])
+                rare.append(values[new])
+                times.append(np.diff(np.append(new, len(values))))
+                held[row + 1:row + len(bounds)] = np.bincount(owner[new], minlength=len(bounds) - 1)
                 sums = np.concatenate(([0.0], np.cumsum(log)))
                 n[row:row + len(bounds) - 1], total[row:row + len(bounds) - 1] = np.diff(bounds), np.diff(sums[bounds])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(total)], ["id", "n_words", "log_likelihood"])
+            ends = pa.array(np.cumsum(held, dtype=np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (rare, times)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(total), *lists], ["id", "n_words", "known", "rare", "times"])
 
     scored = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        apply, "id long, n_words long, log_likelihood double")
+        apply, "id long, n_words long, known double, rare array<long>, times array<long>")
+    # Rows are numbered before they are stored, so the numbers hold for both sides of the join.
+    scored = stage_table(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    words = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
+    counts = docs.sparkSession.read.schema("word long, n long").parquet(model.counts)
+    shares = join_small(words, counts, "word", "left").groupBy("row").agg(
+        F.sum(F.col("times") * F.log(F.coalesce("n", F.lit(1)) / F.lit(model.rest + 1))).alias("shares"))
+    scored = scored.select("row", "id", "n_words", "known").join(shares, "row", "left").select(
+        "id", "n_words", (F.col("known") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("per_word", F.expr("if(n_words = 0, null, log_likelihood / n_words)"))

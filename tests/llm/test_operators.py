@@ -224,6 +224,13 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
     assert plain[900].n_words == 0 and plain[900].per_word is None and plain[None].log_likelihood == 0
 
 
+def test_rarer_words_keep_their_counts(spark):
+    docs = spark.createDataFrame([(i, "often often common common" + " seldom" * (i < 48) + f" once{i}") for i in range(100)], "doc_id long, text string")
+    made = spark.createDataFrame([(1, "seldom"), (2, "once7"), (3, "sedlom"), (3, "seldom seldom")], "doc_id long, text string")
+    found = [r.log_likelihood for r in likelihood.score(made, likelihood.train(docs, vocabulary=2)).orderBy("id", "n_words").collect()]
+    assert found[0] - found[1] == pytest.approx(np.log(48), abs=1e-4) and found[1] == pytest.approx(found[2], abs=1e-4) and found[3] < found[0]
+
+
 def test_main_text(spark):
     shared = "Welcome to this site please read all of our great terms now"
     pages = [(i, f"http://a.b/{i}", f"<body><div>{shared}</div><div>Text {i} about {i * 7} &amp; more</div></body>") for i in range(4)]
