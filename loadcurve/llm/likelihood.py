@@ -9,8 +9,8 @@ of the corpus' own kind scores high for its length, noise scores low.
   network predicts the class, and a word's share of its class does the rest, so that
   a prediction costs as much for large vocabularies as for small ones. The counts of
   all words stay in a table, from which rarer words take their shares by a join.
-* Every partition trains on masked words of all its texts, starting from the same
-  weights; the average of the results, weighted by words, starts the next round.
+* Each round masks another share of the words, and together the rounds mask every word
+  once. Every partition trains on those of all its texts, starting from the same weights; the average of the results, weighted by words, starts the next round.
   Only weights are shuffled, in blocks.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir, stage_table
 from .components import join_small
-from .shingles import chunks, text_column, word_hashes
+from .shingles import chunks, mix, text_column, word_hashes
 
 VOCABULARY = 8192
 SHARED_VECTORS = 1024
@@ -35,8 +35,6 @@ DIMENSIONS = 32
 # Words on each side that the network sees.
 REACH = 2
 ROUNDS = 2
-# Share of the words that are masked for training in each round.
-MASKED = 1 / 16
 _BATCH = 2048
 _WEIGHTS_PER_ROW = 1 << 15
 
@@ -138,7 +136,14 @@ def _vocabulary(docs: DataFrame, size: int, classes: int) -> WindowModel:
     return WindowModel(words[order], kind, share, np.concatenate((vectors, np.zeros(DIMENSIONS * classes), bias)).astype(np.float32), path, rest)
 
 
-def _train_round(docs: DataFrame, model: WindowModel, number: int, masked: float, rate: float) -> WindowModel:
+def _turns(hashes: np.ndarray, bounds: np.ndarray, rounds: int) -> np.ndarray:
+    """The round in which each word is masked, the same however texts are put together."""
+    sums, lengths = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes))), np.diff(bounds)
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], lengths)
+    return (mix(np.repeat(sums[bounds[1:]] - sums[bounds[:-1]], lengths) + place.astype(np.uint64)) % np.uint64(rounds)).astype(np.int64)
+
+
+def _train_round(docs: DataFrame, model: WindowModel, number: int, rounds: int, rate: float) -> WindowModel:
     """One pass of every partition over masked words of its texts; returns the averaged network."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -152,7 +157,7 @@ def _train_round(docs: DataFrame, model: WindowModel, number: int, masked: float
                 slots = model.slots(hashes)
                 padded, at = _contexts(model, slots, bounds), _at(bounds)
                 random = np.random.default_rng((number, len(hashes)))
-                chosen = np.flatnonzero(random.random(len(hashes)) < masked)
+                chosen = np.flatnonzero(_turns(hashes, bounds, rounds) == number)
                 seen += len(chosen)
                 random.shuffle(chosen)
                 for first in range(0, len(chosen), _BATCH):
@@ -190,12 +195,12 @@ def _train_round(docs: DataFrame, model: WindowModel, number: int, masked: float
 
 
 def train(docs: DataFrame, text_col: str = "text", vocabulary: int = VOCABULARY, classes: int = CLASSES, rounds: int = ROUNDS,
-          masked: float = MASKED, rate: float = 0.05) -> WindowModel:
+          rate: float = 0.05) -> WindowModel:
     """Learn from all texts of ``docs``. Null and blank texts have no words and teach nothing."""
     docs = docs.select(F.col(text_col).alias("text"))
     model = _vocabulary(docs, vocabulary, classes)
     for number in range(rounds):
-        model = _train_round(docs, model, number, masked, rate / (1 + number))
+        model = _train_round(docs, model, number, rounds, rate / (1 + number))
     return model
 
 

@@ -214,9 +214,9 @@ def test_languages_are_learned_from_different_texts_however_often_one_is_copied(
 
 def test_likelihood_prefers_texts_like_the_corpus(spark):
     r = random.Random(2)
-    rows = [(i, " ".join(f"a{k % 10} b{k % 10} c{k % 10}" for k in (r.randrange(10) for _ in range(60)))) for i in range(200)]
+    rows = [(i, " ".join(f"a{k % 10} b{k % 10} c{k % 10}" for k in (r.randrange(10) for _ in range(60)))) for i in range(4000)]
     docs = spark.createDataFrame(rows + [(None, None), (900, "")], "doc_id long, text string")
-    model = likelihood.train(docs, rounds=4, masked=0.5)
+    model = likelihood.train(docs)
     mixed = [(i, " ".join(r.sample(t.split(), len(t.split())))) for i, t in rows]
     plain = {x.id: x for x in likelihood.score(docs, model).collect()}
     shuffled = {x.id: x for x in likelihood.score(spark.createDataFrame(mixed, "doc_id long, text string"), model).collect()}
@@ -224,6 +224,13 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
     assert plain[900].n_words == 0 and plain[900].per_word is None and plain[None].log_likelihood == 0
 
 
+def test_training_masks_every_word_once():
+    hashes, bounds = np.random.default_rng(4).integers(0, 1 << 63, 1000).astype(np.uint64), np.array([0, 0, 400, 1000])
+    turns = likelihood._turns(hashes, bounds, likelihood.ROUNDS)
+    assert set(turns) == set(range(likelihood.ROUNDS)) and np.bincount(turns).min() > 400
+    assert np.array_equal(turns[400:], likelihood._turns(hashes[400:], np.array([0, 600]), likelihood.ROUNDS))
+
+
 def test_rarer_words_keep_their_counts(spark):
     docs = spark.createDataFrame([(i, "often often common common" + " seldom" * (i < 48) + f" once{i}") for i in range(100)], "doc_id long, text string")
     made = spark.createDataFrame([(1, "seldom"), (2, "once7"), (3, "sedlom"), (3, "seldom seldom")], "doc_id long, text string")
