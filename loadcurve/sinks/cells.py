@@ -15,7 +15,10 @@ ever writes to the current month, so closed months can be compacted while it
 runs. With producer-set times a late message can still target a closed month;
 compaction only replaces the segments it has read, so a segment written at the
 same time stays current beside the compacted one. Replaced segments are listed in
-``<path>/_replaced`` and no longer read; their folders can be deleted at any time.
+``<path>/_compactions`` and no longer read; a compacted segment is read once it is named there. If one of them is written again (a replayed
+batch, a repeated import), the compaction is taken back first, so that nothing stays of
+what the segment held before. Folders of replaced segments can be deleted once their
+writers won't write them again.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from loadcurve.schemas import BULK_SCHEMA, CELL_COLUMNS, CELL_SCHEMA
 from loadcurve.session import folder_names, new_run_dir, path_exists
 
 STORED_SCHEMA = StructType(CELL_SCHEMA.fields + [StructField("segment", StringType())])
+REPLACED_SCHEMA = "ym string, segment string, replaced_by string"
+COMPACTED = "compact"
 _SEGMENT_RE = re.compile(r"^[A-Za-z0-9_.-]+$")
 # Files per partition write; large batches are split into files of this many rows.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -62,6 +67,7 @@ class CellTable:
 
         An empty input writes no partition. The table folder is created on first use.
         """
+        self.reopen(segment)
         out = conform_cells(cells).withColumn("segment", F.lit(segment))
         (out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -74,6 +80,7 @@ class CellTable:
 
         A batch that is ingested again may reach fewer months than its first attempt.
         """
+        self.reopen(segment)
         for month in self.months():
             folder = f"{self.path}/ym={month}/segment={segment}"
             if month not in keep and path_exists(self.spark, folder):
@@ -125,19 +132,48 @@ class CellTable:
         if not paths:
             return self.spark.createDataFrame([], STORED_SCHEMA)
         rows = reader.parquet(*paths)
-        for month, segments in self.replaced().items():
+        replacements = self._replacements()
+        finished = sorted({into for _, _, into in replacements if into})
+        rows = rows.where(~F.col("segment").startswith(COMPACTED) | F.col("segment").isin(finished))
+        for month, segments in self._replaced(replacements).items():
             if months is None or month in months:
                 rows = rows.where((F.col("ym") != month) | ~F.col("segment").isin(sorted(segments)))
         return rows
 
-    def replaced(self) -> dict[str, set[str]]:
-        """The segments that compaction has replaced, by month."""
+    def _replacements(self) -> list[tuple[str, str, str]]:
+        """(month, segment, the compacted segment it went into); a compaction that was taken back went into ``""``."""
+        if not path_exists(self.spark, f"{self.path}/_compactions"):
+            return []
+        return [tuple(row) for row in self.spark.read.schema(REPLACED_SCHEMA).parquet(f"{self.path}/_compactions").collect()]
+
+    def _replace(self, rows: list[tuple[str, str, str]]) -> None:
+        self.spark.createDataFrame(rows, REPLACED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_compactions")
+
+    @staticmethod
+    def _replaced(rows: list[tuple[str, str, str]]) -> dict[str, set[str]]:
+        """The segments that are no longer read, by month: those compacted, and compactions taken back."""
+        undone = {(month, segment) for month, segment, into in rows if into == ""}
         found: dict[str, set[str]] = {}
-        if path_exists(self.spark, f"{self.path}/_replaced"):
-            for row in self.spark.read.schema("ym string, segment string").parquet(f"{self.path}/_replaced").collect():
-                found.setdefault(row["ym"], set()).add(row["segment"])
+        for month, segment, into in rows:
+            if into == "" or (month, into) not in undone:
+                found.setdefault(month, set()).add(segment)
         return found
 
+    def reopen(self, segment: str) -> None:
+        """Take back the compactions that a segment went into, so that it can be written again.
+
+        The segments they replaced are read again instead, which gives the same current cells.
+        """
+        rows = self._replacements()
+        undone = {(month, name) for month, name, into in rows if into == ""}
+        taken, found = {(month, name) for month, name, _ in rows if name == segment}, []
+        while taken:
+            taken = {(month, into) for month, name, into in rows if (month, name) in taken and into} - undone
+            undone |= taken
+            found += sorted(taken)
+        if found:
+            self._replace([(month, name, "") for month, name in found])
+
     def versions(self, months: list[str] | None = None) -> DataFrame:
         """Every distinct stored version: a version written twice appears once.
 
@@ -171,15 +207,17 @@ class CellTable:
         skipped. Returns the months compacted.
         """
         from loadcurve.operators.cells import latest_versions
-        replaced, done = self.replaced(), []
+        replacements, done = self._replacements(), []
+        replaced, finished = self._replaced(replacements), {into for _, _, into in replacements}
         for month in (m for m in self.months() if m < open_month):
-            live = set(folder_names(self.spark, f"{self.path}/ym={month}", "segment=")) - replaced.get(month, set())
-            if not live or len(live) == 1 and next(iter(live)).startswith("compact"):
+            live = {name for name in folder_names(self.spark, f"{self.path}/ym={month}", "segment=")
+                    if not name.startswith(COMPACTED) or name in finished} - replaced.get(month, set())
+            if not live or len(live) == 1 and next(iter(live)).startswith(COMPACTED):
                 continue
             rows = self.stored([month]).where(F.col("segment").isin(sorted(live)))
-            self.write(latest_versions(rows.select(*CELL_COLUMNS)), segment_name(unique_writer_id("compact"), 0))
-            self.spark.createDataFrame([(month, x) for x in sorted(live)], "ym string, segment string") \
-                .coalesce(1).write.mode("append").parquet(f"{self.path}/_replaced")
+            compacted = segment_name(unique_writer_id(COMPACTED), 0)
+            self.write(latest_versions(rows.select(*CELL_COLUMNS)), compacted)
+            self._replace([(month, x, compacted) for x in sorted(live)])
             done.append(month)
         return done
 

@@ -68,6 +68,28 @@ def test_compaction_keeps_current_cells_when_its_write_fails(spark, monkeypatch)
     assert again.compact_closed_months("202604") == []
 
 
+def test_a_segment_is_replaced_after_compaction(spark, monkeypatch):
+    table, late = fresh_table(spark), DAY + dt.timedelta(hours=1)
+    table.write(cells(spark, ("a", "1", DAY), ("b", "1", DAY)), "w-5")
+    table.write(cells(spark, ("a", "2", late), ("gone", "2", late)), "w-7")
+    for other in "89":
+        assert table.compact_closed_months("202604") == ["202603"]
+        table.write(cells(spark, (other, "3", DAY)), f"w-{other}")
+    table.write(cells(spark, ("c", "4", DAY)), "w-7")
+    expected = {("a", "1"), ("b", "1"), ("8", "3"), ("9", "3"), ("c", "4")}
+    assert {(r.row_key, r.value) for r in table.versions().collect()} == expected
+    assert table.compact_closed_months("202604") == ["202603"]
+    assert {(r.row_key, r.value) for r in table.versions().collect()} == expected
+    # A compaction that stops before it is listed counts for nothing, whatever is written again.
+    table.write(cells(spark, ("d", "5", DAY)), "w-9")
+    with monkeypatch.context() as patch:
+        patch.setattr(CellTable, "_replace", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.compact_closed_months("202604")
+    table.write(cells(spark, ("e", "6", DAY)), "w-9")
+    assert {(r.row_key, r.value) for r in table.versions().collect()} == expected - {("9", "3")} | {("e", "6")}
+
+
 def test_a_replayed_batch_replaces_all_its_output(spark, data_dir):
     tables = MeterTables(spark, f"{data_dir}/sf0.001")
     run = new_run_dir(spark, "replay")

@@ -4,10 +4,15 @@ import os
 
 import pytest
 
-from loadcurve.plans import curves, curves_sql, store, store_sql, streams
+from loadcurve.plans import curves, curves_sql, daily, daily_sql, store, store_sql, streams
 from tests.compare import diff, duck
 
 JOBS = {
+    "area_voltage_violations": (daily.area_voltage_violations, daily_sql.AREA_VOLTAGE_VIOLATIONS),
+    "meter_outages": (daily.meter_outages, daily_sql.METER_OUTAGES),
+    "meter_area_voltage_fit": (daily.meter_area_voltage_fit, daily_sql.METER_AREA_VOLTAGE_FIT),
+    "curve_day_gaps": (daily.curve_day_gaps, daily_sql.CURVE_DAY_GAPS),
+    "meter_load_changes": (daily.meter_load_changes, daily_sql.METER_LOAD_CHANGES),
     "latest_cell_version": (store.latest_cell_version, store_sql.LATEST_CELL_VERSION),
     "group_wide_rows": (store.group_wide_rows_job, store_sql.GROUP_WIDE_ROWS),
     "sort_cells_by_key": (store.sort_cells_by_key, store_sql.SORT_CELLS_BY_KEY),
