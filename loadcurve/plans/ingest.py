@@ -25,7 +25,7 @@ from loadcurve.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from loadcurve.operators.lookup import build_point_lookup
 from loadcurve.operators.outcome import classify_outcomes, rejects
 from loadcurve.operators.parse import parse_records, project_message_value
-from loadcurve.session import path_exists
+from loadcurve.session import folder_names, path_exists
 from loadcurve.sinks.cells import CellTable
 
 REJECT_SCHEMA = StructType([
@@ -38,6 +38,9 @@ REJECT_SCHEMA = StructType([
     StructField("ym", StringType()),
     StructField("segment", StringType()),
 ])
+REJECT_POSITION = ["topic", "kafka_partition", "kafka_offset"]
+# Positions of messages taken out of a reject table lie beside its months, one folder per run.
+RECOVERED = "_recovered/run="
 
 
 @dataclass
@@ -90,10 +93,15 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
     restricted lookup, the number of points it was rebuilt for.
     """
     parsed = parse_records(project_message_value(messages, dedupe=dedupe, dedupe_method=dedupe_method))
+    return settle_records(parsed, lookup_source, restrict_lookup, max_broadcast_rows, max_pushed_points, stats)
+
+
+def settle_records(parsed: DataFrame, lookup_source: LookupSource, restrict_lookup: bool = False,
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, max_pushed_points: int = MAX_PUSHED_POINTS,
+                   stats: dict | None = None) -> DataFrame:
+    """Parsed records joined to the lookup as it stands now, with their outcome."""
     headers, points, sites = lookup_source.headers(), lookup_source.points(), lookup_source.sites()
-    # One lookup row per kind and registered point at most: a bound known from the
-    # registry's row count alone (Parquet answers it from file footers).
-    bound = len(KINDS) * points.count()
+    # The lookup has one row per kind and point at most, so the points bound its size.
     only = None
     if restrict_lookup:
         ids = parsed.where(F.col("kind").isNotNull() & F.col("point_id").isNotNull()) \
@@ -101,16 +109,18 @@ def classify_messages(messages: DataFrame, lookup_source: LookupSource, dedupe:
         # At most one more id than can be pushed is fetched: enough to decide.
         wanted = [r[0] for r in ids.limit(max_pushed_points + 1).collect()]
         if len(wanted) <= max_pushed_points:
-            bound = min(bound, len(KINDS) * len(wanted))
+            bound = len(KINDS) * len(wanted)
             headers = headers.where(F.col("point_id").isin(wanted))
             points = points.where(F.col("mped_id").isin(wanted))
         else:
-            bound = min(bound, len(KINDS) * ids.count())
+            bound = len(KINDS) * ids.count()
             only = parsed
+    else:
+        bound = len(KINDS) * points.count()  # Parquet answers this from file footers
     if stats is not None:
         stats["lookup_rows_bound"] = bound
         if restrict_lookup:
-            stats["lookup_points"] = len(wanted) if only is None else bound // len(KINDS)
+            stats["lookup_points"] = bound // len(KINDS)
     lookup = build_point_lookup(headers, points, sites, only_points=only)
     return classify_outcomes(parsed, lookup, max_broadcast_rows=max_broadcast_rows,
                              lookup_rows_bound=bound)
@@ -125,11 +135,21 @@ def write_rejects(spark: SparkSession, classified: DataFrame, path: str, segment
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct rejected messages of a reject table."""
+    """Distinct rejected messages of a reject table, without those recovered since."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], REJECT_SCHEMA).drop("ym", "segment")
-    return spark.read.schema(REJECT_SCHEMA).parquet(path).drop("ym", "segment") \
-        .dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    rows = spark.read.schema(REJECT_SCHEMA).parquet(path).drop("ym", "segment") \
+        .dropDuplicates(REJECT_POSITION)
+    recovered = [f"{path}/{RECOVERED}{name}" for name in finished_recoveries(spark, path)]
+    if recovered:
+        rows = rows.join(spark.read.parquet(*recovered), REJECT_POSITION, "left_anti").select(*rows.columns)
+    return rows
+
+
+def finished_recoveries(spark: SparkSession, path: str) -> list[str]:
+    """The runs whose recovered messages are no longer in the reject table."""
+    folder, prefix = RECOVERED.split("/")
+    return [name for name in folder_names(spark, f"{path}/{folder}", prefix) if path_exists(spark, f"{path}/{RECOVERED}{name}/_SUCCESS")]
 
 
 @dataclass
