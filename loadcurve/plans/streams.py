@@ -24,6 +24,7 @@ from loadcurve.sources.tables import MeterTables
 from loadcurve.streaming.ingest import (MONTH_COUNTS_SCHEMA, REJECT_COUNTS_SCHEMA, UNMATCHED_SCHEMA,
                                         month_totals, reject_totals, start_ingest_stream,
                                         unmatched_totals)
+from loadcurve.streaming.overdue import OverdueWatch, start_overdue_watch
 
 TOPIC = "meter_curve_feed"
 
@@ -98,6 +99,15 @@ def stream_unmatched_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched_totals(spark, f"{run}/totals/unmatched").current(UNMATCHED_SCHEMA)
 
 
+def stream_overdue_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every span in which a meter's next daily curve was overdue, as left after the stream."""
+    run, tables = new_run_dir(spark, "overdue"), MeterTables(spark, base_dir)
+    watch = OverdueWatch(spark, f"{run}/arrivals")
+    messages = read_message_stream(spark, path=tables.stream_path("curve_messages"), schema=MESSAGE_SCHEMA)
+    start_overdue_watch(messages, LookupSource.from_tables(tables), watch, f"{run}/checkpoint", available_now=True).awaitTermination()
+    return watch.reports()
+
+
 def stream_lookup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-batch report of a stream whose lookup is rebuilt from the tables for every batch:
     messages and outcomes, the points the lookup was rebuilt for, and its proven row bound."""
