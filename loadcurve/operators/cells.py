@@ -152,23 +152,33 @@ def winning_curves(curves: DataFrame, group: list[str], order: list[str] | None
     return a.join(b, cond, "left_semi")
 
 
-def current_cells_from_curves(classified: DataFrame, family: str = DEFAULT_FAMILY,
-                              measures: list[str] | None = None) -> DataFrame:
-    """Current cells of the accepted curves, as last-write-wins over their cell versions gives them.
+CURVE_KEY = ["ym", "_prefix", "_suffix", "qualifier"]
+
 
-    With ``measures``, only curves of those measures are unpivoted; a well-formed
-    key's last part is exactly its curve's measure, so this drops whole keys only.
+def keyed_curves(classified: DataFrame, keep: list[str], measures: list[str] | None = None) -> DataFrame:
+    """Accepted curves with what their 96 cells have in common: month, parts of the row key around the clock, and meter.
+
+    With ``measures``, only curves of those; a well-formed key's last part is exactly its
+    curve's measure, so this drops whole keys only.
     """
     acc = accepted(classified)
     if measures is not None:
         acc = acc.where(F.col("measure").isin(*measures))
     prefix, suffix = key_parts(F.col("city_code"), F.col("tg_id"), F.col("day_token"), F.col("measure"))
-    curves = acc.select(year_month(F.col("arrival_ts")).alias("ym"), prefix.alias("_prefix"),
-                        suffix.alias("_suffix"), F.col("meter_id").alias("qualifier"),
-                        *CURVE_ORDER, "readings")
-    chosen = winning_curves(curves, ["ym", "_prefix", "_suffix", "qualifier"])
-    slots = chosen.select("ym", "_prefix", "_suffix", "qualifier", *CURVE_ORDER,
-                          F.posexplode_outer("readings").alias("slot", "value"))
-    cells = slots.select("ym", F.concat("_prefix", slot_clock(F.col("slot")), "_suffix").alias("row_key"),
+    return acc.select(year_month(F.col("arrival_ts")).alias("ym"), prefix.alias("_prefix"),
+                      suffix.alias("_suffix"), F.col("meter_id").alias("qualifier"), *keep)
+
+
+def slot_key(slot: Column) -> Column:
+    """The row key of a slot's cell of a keyed curve."""
+    return F.concat("_prefix", slot_clock(slot), "_suffix")
+
+
+def current_cells_from_curves(classified: DataFrame, family: str = DEFAULT_FAMILY,
+                              measures: list[str] | None = None) -> DataFrame:
+    """Current cells of the accepted curves, as last-write-wins over their cell versions gives them."""
+    chosen = winning_curves(keyed_curves(classified, [*CURVE_ORDER, "readings"], measures), CURVE_KEY)
+    slots = chosen.select(*CURVE_KEY, *CURVE_ORDER, F.posexplode_outer("readings").alias("slot", "value"))
+    cells = slots.select("ym", slot_key(F.col("slot")).alias("row_key"),
                          F.lit(family).alias("family"), "qualifier", "value", *CURVE_ORDER)
     return latest_versions(cells)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.readings import is_numeric_reading, numeric_value
 from loadcurve.functions.time import slot_end, token_date, utc_date, year_month
-from loadcurve.layouts import ACCEPTED, READINGS_PER_CURVE, VOLTAGE_CODES
-from loadcurve.operators.cells import parse_row_keys
+from loadcurve.layouts import ACCEPTED, DEFAULT_FAMILY, READINGS_PER_CURVE, VOLTAGE_CODES
+from loadcurve.operators.cells import CURVE_KEY, CURVE_ORDER, keyed_curves, parse_row_keys, slot_key, winning_curves
 from loadcurve.schemas import CELL_KEY, VERSION_ORDER
 
 VOLTAGE_MEASURES = sorted(VOLTAGE_CODES.values())
@@ -186,17 +186,18 @@ def well_formed_cells(cells: DataFrame) -> DataFrame:
     return parse_row_keys(cells).where(F.col("well_formed"))
 
 
-def rebuild_daily_curves(current: DataFrame) -> DataFrame:
-    """One 96-reading array per (ym, city, area, day, measure, meter) from current cells."""
-    parsed = well_formed_cells(current)
-    grouped = parsed.groupBy("ym", "city_code", "tg_id", "day_token", "measure",
-                             F.col("qualifier").alias("meter_id")).agg(
-        F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "value"))).alias("_cells"))
-    readings = F.transform(
-        F.sequence(F.lit(0), F.lit(READINGS_PER_CURVE - 1)),
-        lambda i: F.get(F.filter(F.col("_cells"), lambda c: c["slot"] == i), 0)["value"])
-    return grouped.select("ym", "city_code", "tg_id", "day_token", "measure", "meter_id",
-                          readings.alias("readings"), F.size("_cells").alias("slots_present"))
+def rebuild_daily_curves(classified: DataFrame) -> DataFrame:
+    """One 96-reading array per (ym, city, area, day, measure, meter), as the current cells hold them.
+
+    A curve writes all cells of its array, so the latest curve is the array; its cells are
+    never unfolded. Curves sent at exactly the same position and time are merged slot by slot.
+    """
+    latest = winning_curves(keyed_curves(classified, [*CURVE_ORDER, "readings"]), CURVE_KEY)
+    merged = F.expr("aggregate(slice(sent, 2, size(sent)), sent[0], (all, one) -> zip_with(all, one, (x, y) -> greatest(x, y)))")
+    curves = latest.groupBy(*CURVE_KEY).agg(F.collect_list("readings").alias("sent")).select(
+        "ym", "qualifier", slot_key(F.lit(0)).alias("row_key"), merged.alias("readings"))
+    return well_formed_cells(curves).select("ym", "city_code", "tg_id", "day_token", "measure", F.col("qualifier").alias("meter_id"),
+                                            "readings", F.size("readings").alias("slots_present"))
 
 
 def area_slot_load(current: DataFrame) -> DataFrame:
@@ -253,13 +254,12 @@ def approx_meters_per_area(versions: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("qualifier", rsd).cast("bigint").alias("meters_est"))
 
 
-def cross_kind_cell_collisions(versions_with_kind: DataFrame) -> DataFrame:
-    """Cells written by two or more curve kinds."""
-    return versions_with_kind.groupBy(*CELL_KEY).agg(
-        _sorted_join(F.col("kind")).alias("kinds"),
-        F.count_distinct("kind").alias("_kinds"),
-        F.count(F.lit(1)).alias("versions")) \
-        .where(F.col("_kinds") >= 2).drop("_kinds")
+def cross_kind_cell_collisions(classified: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
+    """Cells written by two or more curve kinds. Curves are grouped first; only shared keys are unfolded into cells."""
+    shared = keyed_curves(classified, ["kind"]).groupBy(*CURVE_KEY).agg(
+        _sorted_join(F.col("kind")).alias("kinds"), F.count(F.lit(1)).alias("versions")).where(F.col("kinds").contains(","))
+    slots = shared.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(READINGS_PER_CURVE - 1))))
+    return slots.select("ym", slot_key(F.col("slot")).alias("row_key"), F.lit(family).alias("family"), "qualifier", "kinds", "versions")
 
 
 def _wall_clock(value) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.functions.time import slot_clock, slot_end
+from loadcurve.functions.time import day_token, slot_clock, slot_end
 from loadcurve.layouts import ACCEPTED
 from loadcurve.operators import parse as P
 from loadcurve.operators import reports
@@ -19,6 +19,7 @@ from loadcurve.operators.lookup import (build_point_lookup, derive_city_and_day,
                                         distinct_lookup_rows, join_point_lookup)
 from loadcurve.operators.outcome import enriched_curves, record_outcomes
 from loadcurve.plans.ingest import LookupSource, classify_messages
+from loadcurve.sinks.cells import fresh_table, segment_name, unique_writer_id
 from loadcurve.sources.tables import MeterTables
 
 
@@ -201,9 +202,9 @@ def derive_slot_time(spark: SparkSession, base_dir: str) -> DataFrame:
                         slot_end(F.col("day"), F.col("slot")).alias("slot_end"))
 
 
-def cell_versions(spark: SparkSession, base_dir: str, with_kind: bool = False) -> DataFrame:
+def cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cell versions a backfill of the whole landing table writes (not written here)."""
-    return build_cells(classified_messages(spark, base_dir), extra=["kind"] if with_kind else None)
+    return build_cells(classified_messages(spark, base_dir))
 
 
 def current_cells(spark: SparkSession, base_dir: str, measures: list[str] | None = None) -> DataFrame:
@@ -228,7 +229,7 @@ def voltage_area_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rebuild_daily_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current cells read back as one 96-reading array per area, day, measure and meter."""
-    return reports.rebuild_daily_curves(current_cells(spark, base_dir))
+    return reports.rebuild_daily_curves(classified_messages(spark, base_dir))
 
 
 def area_slot_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,17 +264,17 @@ def approx_meters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_kind_cell_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells written by more than one curve kind (the kind is not part of the key)."""
-    return reports.cross_kind_cell_collisions(cell_versions(spark, base_dir, with_kind=True))
+    return reports.cross_kind_cell_collisions(classified_messages(spark, base_dir))
 
 
 def backfill_with_record_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cell versions keyed by each curve's own collection day rather than the lookup's latest day.
+    """Backfill a new cell table under each curve's own collection day and read the versions back.
 
     The lookup still supplies meter, city and area; the day token comes from the
     record's header date, falling back to the lookup day when that field is not a
-    date. Replaying history this way keeps older curves from overwriting newer ones.
+    date. Written this way, curves of earlier days no longer overwrite later ones.
     """
-    from loadcurve.functions.time import day_token
-    classified = classified_messages(spark, base_dir)
     own_day = F.coalesce(day_token(F.col("record_day")), F.col("day_token"))
-    return build_cells(classified.withColumn("day_token", own_day))
+    table, segment = fresh_table(spark, "record-days"), segment_name(unique_writer_id("backfill"), 0)
+    table.write(build_cells(classified_messages(spark, base_dir).withColumn("day_token", own_day)), segment)
+    return table.segment_versions(segment)

@@ -8,6 +8,8 @@ trigger (every 8 seconds by default) on a Kafka topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -37,7 +39,8 @@ BATCH_REPORT_SCHEMA = StructType([
 
 def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable | None = None,
                       source: str | None = None, totals: bool = False, reports: bool = False,
-                      max_files_per_trigger: int | None = None) -> tuple[str, CellTable]:
+                      max_files_per_trigger: int | None = None, lookup_source: LookupSource | None = None,
+                      after_batch: Callable[[int], None] = lambda batch_id: None) -> tuple[str, CellTable]:
     """Stream the landing table (or ``source``) through the ingest until it is consumed."""
     run = new_run_dir(spark, "stream")
     tables = MeterTables(spark, base_dir)
@@ -46,6 +49,7 @@ def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable |
     table = table or CellTable(spark, f"{run}/cells")
 
     def report(batch_id, rep):
+        after_batch(batch_id)
         if not reports:
             return
         rows = [(batch_id, rep.messages, rep.accepted, rep.outcomes.get("unmatched", 0),
@@ -54,7 +58,7 @@ def run_ingest_stream(spark: SparkSession, base_dir: str, *, table: CellTable |
         spark.createDataFrame(rows, BATCH_REPORT_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(f"{run}/batches/batch={batch_id:012d}")
 
-    query = start_ingest_stream(messages, LookupSource.from_tables(tables), table, f"{run}/rejects",
+    query = start_ingest_stream(messages, lookup_source or LookupSource.from_tables(tables), table, f"{run}/rejects",
                                 f"{run}/checkpoint", available_now=True,
                                 totals_dir=f"{run}/totals" if totals else None, on_batch=report)
     query.awaitTermination()
@@ -108,10 +112,11 @@ def stream_overdue_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return watch.reports()
 
 
-def stream_lookup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_lookup_refresh(spark: SparkSession, base_dir: str, **stream) -> DataFrame:
     """Per-batch report of a stream whose lookup is rebuilt from the tables for every batch:
-    messages and outcomes, the points the lookup was rebuilt for, and its proven row bound."""
-    run, _ = run_ingest_stream(spark, base_dir, reports=True)
+    messages and outcomes, the points the lookup was rebuilt for, and its proven row bound.
+    ``stream`` are settings of ``run_ingest_stream``, such as another source or lookup."""
+    run, _ = run_ingest_stream(spark, base_dir, reports=True, **stream)
     return spark.read.schema(BATCH_REPORT_SCHEMA).parquet(f"{run}/batches").select(*BATCH_REPORT_SCHEMA.names)
 
 
