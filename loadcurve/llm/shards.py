@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,19 +95,18 @@ def write_shards(docs: DataFrame, path: str, columns: list[str], order: list[str
     staged = new_run_dir(spark, "curve-order")
     ordered.write.option("compression", "zstd").parquet(staged)
     ordered = spark.read.schema(ordered.schema).parquet(staged)
-    part = F.shiftright("_at", 33)
-    counts = {row["part"]: row["count"] for row in ordered.groupBy(part.alias("part")).count().collect()}
-    total, before, pairs = sum(counts.values()), 0, []
-    for number in sorted(counts):
-        pairs += [F.lit(number), F.lit(before)]
-        before += counts[number]
-    first = F.element_at(F.create_map(*pairs), part).cast("long") if pairs else F.lit(0).cast("long")
-    rank = first + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row per partition says how many rows come before it, so it is small enough to go to every task.
+    ordered = ordered.withColumn("_part", F.shiftright("_at", 33))
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_first"))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    ordered = ordered.join(F.broadcast(before), "_part")
+    rank = F.col("_first") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
     # Shard s holds the ranks from ceil(s * total / shards) on.
     shard = F.expr(f"cast(_rank * {shards} div {max(1, total)} as int)")
     start = F.expr(f"(cast(shard as long) * {total} + {shards - 1}) div {shards}")
     final = ordered.withColumn("_rank", rank).withColumn("shard", shard).withColumn("slot", F.col("_rank") - start)
-    final = final.drop("_rank", "_at", "_curve", "_hash")
+    final = final.drop("_rank", "_at", "_curve", "_hash", "_part", "_first")
     final.write.option("compression", "zstd").partitionBy("shard").parquet(path)
     schema = T.StructType([*(x for x in final.schema if x.name != "shard"), T.StructField("shard", T.IntegerType())])
     return spark.read.schema(schema).parquet(path)

@@ -3,8 +3,10 @@
 Each pass gives every vector a key, the signs of its projections on random directions
 as one bit string. In the order of these keys near vectors tend to be neighbours, so
 each vector is compared with the next few only. Passes with other directions find
-pairs that one pass keeps apart; their number follows from the number of vectors and
-the share of pairs that must be found. All passes are sorted in one shuffle.
+pairs that one pass keeps apart; their least number follows from the number of vectors
+and the share of pairs that must be found. All passes of a round are sorted in one
+shuffle. Where many vectors lie close together without being duplicates, neighbours
+are further apart, so rounds go on until one finds nothing new.
 
 Verified pairs join vectors into components. Within these, links are then counted in
 full: vectors within half the allowed angle of the component's centre are all linked
@@ -28,6 +30,8 @@ COSINE = 0.95
 NEIGHBOURS = 64
 # Share of pairs at the least cosine that the passes find.
 FOUND = 0.999
+# Rounds that the least number of passes is dealt to.
+ROUNDS = 2
 # Vectors that are compared with all members of their component at once.
 BLOCK = 512
 
@@ -158,20 +162,41 @@ def _link_counts(members: DataFrame, cosine: float) -> DataFrame:
         "row", (F.expr("if(inside, core, 0)") + F.coalesce("extra", F.lit(0))).alias("n_links"))
 
 
+def _groups(units: DataFrame, passes: int, cosine: float, neighbours: int, seed: int) -> DataFrame:
+    """(node, component) of all linked vectors, by as many rounds of passes as find new links."""
+    groups, number = None, 0
+    while True:
+        links = _neighbour_links(units, passes, cosine, neighbours, seed + number)
+        number += 1
+        if groups is not None:
+            for side in "ab":
+                known = groups.select(F.col("node").alias(side), F.col("component").alias("_known"))
+                links = links.join(known, side, "left").withColumn(side, F.coalesce("_known", side)).drop("_known")
+            links = links.where("a != b")
+        links = stage_table(links.select("a", "b"), "vector-links")
+        if groups is not None:
+            if links.isEmpty():
+                if number >= ROUNDS:
+                    return groups
+                continue
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = stage_table(connected_components(links, "a", "b"), "vector-groups")
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE,
                     neighbours: int = NEIGHBOURS, found: float = FOUND, seed: int = 11) -> DataFrame:
     """(id, n_links, component_id, kept) of every row of ``vectors``.
 
     Vectors link when their cosine is at least ``cosine``. ``n_links`` counts the other
     vectors linked directly, ``component_id`` is the smallest id reachable by links, and
-    ``kept`` marks the row that has it. Null, empty and zero vectors and those with null or
+    ``kept`` marks the row that has it. An empty table gives no rows. Null, empty and zero vectors and those with null or
     non-finite components link with nothing. Rows that repeat both id and vector are one
     vector; vectors must have equally many components. Other columns are ignored.
     """
     units = stage_table(_unit(vectors, id_col, vector_col), "unit-vectors")
     valid = units.where("unit is not null").dropDuplicates(["row"])
-    passes = passes_for(units.count(), cosine, neighbours, found)
-    groups = stage_table(connected_components(_neighbour_links(valid, passes, cosine, neighbours, seed), "a", "b"), "vector-groups")
+    passes = math.ceil(passes_for(units.count(), cosine, neighbours, found) / ROUNDS)
+    groups = _groups(valid, passes, cosine, neighbours, seed)
     members = valid.join(groups.withColumnRenamed("node", "row"), "row")
     ids = members.groupBy("component").agg(F.min("id").alias("component_id"))
     counts = _link_counts(members.select("component", "row", "unit"), cosine)

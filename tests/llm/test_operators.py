@@ -253,3 +253,20 @@ def test_passages_of_two_pages_are_found_on_a_large_host(spark):
     pages = [(i, f"http://a.b/{i}", f"<div>{' '.join(sentence(10, i // 2))}</div><div>Text {i}</div>" if i < 60 else f"<div>Text {i}</div>") for i in range(20_000)]
     found = markup.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {r.id: r.text for r in found.collect()} == {i: f"Text {i}" for i in range(20_000)}
+
+
+def test_links_in_a_dense_region_are_found(spark):
+    r = np.random.default_rng(8)
+    centre, x = r.normal(size=64) / 8, r.normal(size=(12_000, 64)) / 8
+    x[:6000] = centre * 0.92 + x[:6000] * 0.39  # at a cosine of about 0.85 to each other
+    pairs = r.choice(6000, (500, 2), replace=False)
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    for a, b in pairs:
+        away = r.normal(size=64)
+        away -= away @ units[a] * units[a]
+        units[b] = 0.955 * units[a] + np.sqrt(1 - 0.955 ** 2) * away / np.linalg.norm(away)
+    near = units @ units.T >= 0.95
+    expected = near.sum() - len(units)
+    rows = spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(units)], "vec_id long, embedding array<double>")
+    found = vectors.similar_vectors(rows).agg(F.sum("n_links")).first()[0]
+    assert expected >= 1000 and 0.99 * expected <= found <= expected
