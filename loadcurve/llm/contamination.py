@@ -9,7 +9,8 @@ comparison stops at the ends of the document and of the item, and a match counts
 only if it is at least a window long.
 
 Everything is built from Spark's own expressions; documents are read and split once
-for each block of keys, and only hits and word counts are shuffled.
+for each block of keys, and only hits and word counts are shuffled. Texts are looked
+through in short overlapping pieces, so that the cost grows with their length only.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ CONTAMINATED_PERCENT = 5
 # Keys that are broadcast at once, about 500 bytes each; more keys take more passes.
 KEYS_PER_BLOCK = 200_000
 
+# Words at whose places keys are looked up in one piece of a document.
+PIECE_WORDS = 64
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -73,6 +77,21 @@ def window_keys(items: DataFrame, item_id: str = "item_id", text_col: str = "tex
                          F.slice("w", low + 1, F.col("at") - low + F.col("need")).alias("around"), (F.col("at") - low).alias("place"))
 
 
+def _pieces(window: int, size: int) -> Column:
+    """Pieces (start, lead, w) of the array ``w``: keys from word ``start`` on, behind the ``lead`` words that a window may reach back."""
+    return F.expr(f"""
+        transform(sequence(0, greatest(0, size(w) - 1) div {PIECE_WORDS}), piece -> struct(
+          piece * {PIECE_WORDS} as start, least(piece * {PIECE_WORDS}, {window}) as lead,
+          slice(w, piece * {PIECE_WORDS} - least(piece * {PIECE_WORDS}, {window}) + 1,
+                least(piece * {PIECE_WORDS}, {window}) + {PIECE_WORDS + size + window}) as w))""")
+
+
+def _piece_keys(size: int) -> Column:
+    """Hashes of the ``size`` words from each of a piece's places on, as ``_shingles`` forms them."""
+    parts = ", ".join(["word", *(f"get(w, lead + i + {k})" for k in range(1, size))])
+    return F.expr(f"transform(slice(w, lead + 1, greatest(0, least({PIECE_WORDS}, size(w) - lead - {size - 1}))), (word, i) -> xxhash64({parts}))")
+
+
 def _run(direction: int) -> Column:
     """How many words before (-1) or after (1) the key agree, up to the window's reach."""
     here, there = ("at - d", "place - d") if direction < 0 else ("at + key_words - 1 + d", "place + key_words - 1 + d")
@@ -95,20 +114,23 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     sizes = keys.groupBy("key_words").count().collect()
     blocks = 1 + sum(row["count"] for row in sizes) // keys_per_block
     split = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("finger"), words(text_col).alias("w"))
+    split = split.select("id", "finger", F.size("w").alias("n_words"), F.explode(_pieces(window, KEY_WORDS)).alias("piece"))
+    split = split.select("id", "finger", "n_words", "piece.*")
     found = []
     for size in sorted({row["key_words"] for row in sizes} or {1}):
         for block in range(blocks):
             part = keys.where((F.col("key_words") == size) & (F.pmod(F.hash("key"), F.lit(blocks)) == block))
-            grams, first = F.expr(_shingles(size)), not found
+            grams, first = _piece_keys(size), not found
             if first:  # A null key stands for the document itself and brings its word count along.
-                grams = F.concat(grams, F.array(F.lit(None).cast("long")))
-            places = split.select("id", "finger", "w", F.posexplode(grams).alias("at", "key"))
+                grams = F.when(F.col("start") == 0, F.concat(grams, F.array(F.lit(None).cast("long")))).otherwise(grams)
+            places = split.select("id", "finger", "n_words", (F.col("start") - F.col("lead")).alias("skipped"), "lead", "w",
+                                  F.posexplode(grams).alias("at", "key")).withColumn("at", F.col("at") + F.col("lead"))
             hits = places.join(F.broadcast(part), "key", "left" if first else "inner")
             hits = hits.where("key is null or item_id is not null" if first else "true")
             hits = hits.withColumn("before", _run(-1)).withColumn("after", _run(1))
             found.append(hits.where("key is null or before + key_words + after >= need").select(
-                "id", "finger", F.size("w").alias("n_words"), F.expr("if(key is null, 1, 0)").alias("self"),
-                F.expr("if(key is null, null, struct(at - before as low, at + key_words + after as high))").alias("hit"),
+                "id", "finger", "n_words", F.expr("if(key is null, 1, 0)").alias("self"),
+                F.expr("if(key is null, null, struct(skipped + at - before as low, skipped + at + key_words + after as high))").alias("hit"),
                 F.col("item_id").cast("string").alias("item")))
     merged = reduce(DataFrame.unionByName, found).groupBy("id", "finger").agg(
         F.max("n_words").cast("long").alias("n_words"), F.sum("self").alias("copies"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stage_table
+
 # Hosts whose share of good pages is surely below this are blocked.
 LEAST_GOOD = 0.5
 # Standard deviations between a share's estimate and its upper bound: 95 % of cases, one-sided.
@@ -76,6 +78,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("n"))
     counts = counts.withColumn("domain", F.concat(F.lit("*."), F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), "."))).withColumn(
         "suffix", F.concat(F.lit("*."), F.element_at(labels, -1))).withColumn("all", F.lit("*"))
+    counts = stage_table(counts, "host-counts")
     root = counts.agg(F.expr("(coalesce(sum(good), 0) + 1) / (coalesce(sum(n), 0) + 2)").alias("mean"), F.expr("double(coalesce(sum(n), 0) + 2)").alias("weight"))
     root = root.select(F.lit("*").alias("key"), "mean", "weight")
     suffixes = _level(counts, root, "suffix", "all")

@@ -13,7 +13,6 @@ prediction is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ TEXTS_PER_LANGUAGE = 1000
 # Share of right predictions on left-out texts that the rejection level may cost.
 REJECTED_SHARE = 0.001
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes other than letters count as a space; A-Z as a-z.
 _FOLD = np.full(256, 32, dtype=np.uint8)
 _FOLD[97:123] = np.arange(97, 123)
@@ -154,7 +152,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
             for row in range(len(column)):
                 lang, score = UNKNOWN, 0.0
                 runs = _features(data[start[row]:end[row]]) if model.languages else ()
-                if len(runs) and _LETTER.search(column[row].as_py()):
+                if len(runs) and any(map(str.isalpha, column[row].as_py())):
                     total = np.array([np.take(x, runs).sum(dtype=np.float64) for x in by_language])
                     sure = _softmax((total / len(runs) + model.bias) / model.temperature)
                     lang, score = model.languages[int(sure.argmax())], float(sure.max())

@@ -4,6 +4,7 @@ import itertools
 import random
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -270,3 +271,20 @@ def test_links_in_a_dense_region_are_found(spark):
     rows = spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(units)], "vec_id long, embedding array<double>")
     found = vectors.similar_vectors(rows).agg(F.sum("n_links")).first()[0]
     assert expected >= 1000 and 0.99 * expected <= found <= expected
+
+
+def test_long_texts_are_searched_in_linear_time(spark):
+    items = spark.createDataFrame([("a", " ".join(f"q{i}" for i in range(200, 230)))], "item_id string, text string")
+    took = []
+    for size in (40_000, 40_000, 160_000):
+        docs = spark.createDataFrame([(1, " ".join(f"q{i}" for i in range(size)))], "doc_id long, text string")
+        began = time.time()
+        assert contamination.contamination(docs, items).select("n_words", "n_hit").collect() == [(size, 30)]
+        took.append(time.time() - began)
+    assert took[2] < 5 * took[1]
+
+
+def test_only_letters_make_a_language(spark):
+    model = language.train(spark.createDataFrame([("le chat est là", "fr"), ("the cat is here", "en")] * 3, "text string, lang string"))
+    got = language.predict(spark.createDataFrame([("½ ² ③ 12",), ("_",), ("là",)], "text string"), model)
+    assert [row.lang_pred == "und" for row in got.collect()] == [True, True, False]
