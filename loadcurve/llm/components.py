@@ -19,9 +19,13 @@ from ..session import stage_table
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join, without moving ``left`` if ``right`` is proven small."""
-    return left.join(F.broadcast(right) if right.count() <= MAX_BROADCAST_ROWS else right, on, how)
+def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner", weight: str = "1") -> DataFrame:
+    """Join, without moving ``left`` if ``right`` is proven small.
+
+    ``weight`` is SQL for how many rows of 100 bytes a row of ``right`` counts for.
+    """
+    rows = right.agg(F.sum(F.expr(weight))).first()[0] or 0
+    return left.join(F.broadcast(right) if rows <= MAX_BROADCAST_ROWS else right, on, how)
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

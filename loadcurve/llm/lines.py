@@ -4,8 +4,9 @@ Two lines within ``edits`` insertions, deletions and substitutions share one of
 ``edits + 1`` segments of the shorter one, shifted by no more than the edits allow.
 So every distinct line indexes its own segments under its length, and probes the
 segments of lines as long as itself or a little shorter at the few positions where
-they can lie. Lines that meet there are compared by their letter counts and then by
-a banded bit-parallel edit distance.
+they can lie. Only lines that meet another one there are looked at again: their letter
+counts, which two edits hardly change, tell apart most of the many lines made from one
+template, and a banded bit-parallel edit distance decides on the rest.
 
 Everything is built from Spark's own expressions; only hashes are joined.
 """
@@ -29,8 +30,11 @@ COPY_PERCENT = 30
 # Copies of one document that are compared with it in one place.
 COPIES = 100
 
-# Frequent letters, whose counts tell most lines apart before their texts are read.
-_LETTERS = "etaoinshrdlucmfwgypb"
+# Frequent letters and the digits, whose counts tell most lines apart before their texts are compared.
+_LETTERS = "et0ao1in2sh3rd4lu5cm6fw7gy8pb9"
+
+# Size of a row that lists line numbers, in rows of 100 bytes.
+_WEIGHT = "1 + size(repeated) div 20"
 
 
 def _segment(length: str, part: int, parts: int) -> tuple[str, str]:
@@ -90,16 +94,26 @@ def edit_distance(a: str, b: str, edits: int = EDITS) -> Column:
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(a, b) hashes of distinct lines within ``edits`` of each other; ``lines`` has (hash, line)."""
+    """(a, b) hashes of distinct lines within ``edits`` of each other; ``lines`` has (hash, line).
+
+    So few edits change at most two bits each of the letter counts, so of one part more than
+    these, one is equal. Lines therefore meet under a segment and a part of their counts,
+    which splits the lines that share a common segment.
+    """
     distinct = lines.select("hash", "line").distinct().withColumn("n", F.length("line"))
-    keys = stage_table(distinct.select("hash", F.expr(_letter_bits("line")).alias("letters"), F.array(*map(F.expr, _keys(edits))).alias("keys")), "line-keys")
-    index = keys.select("hash", "letters", F.explode(F.slice("keys", 1, edits + 1)).alias("key")).alias("x")
-    probes = keys.select("hash", "letters", F.explode("keys").alias("key")).alias("y")
-    pairs = index.join(probes, F.expr(
+    keys = stage_table(distinct.select("hash", F.array(*map(F.expr, _keys(edits))).alias("keys")), "line-keys")
+    keys = keys.select("hash", F.posexplode("keys").alias("at", "key"))
+    shared = keys.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("greatest"), F.min("at").alias("at"))
+    shared = stage_table(shared.where(f"least < greatest and at <= {edits}").select("key"), "shared-segments")
+    met = stage_table(join_small(keys, shared, "key", "left_semi"), "line-segments")
+    texts = join_small(lines.select("hash", "line"), met.select("hash").distinct(), "hash", "left_semi").dropDuplicates(["hash"])
+    texts = stage_table(texts.withColumn("letters", F.expr(_letter_bits("line"))), "line-texts")
+    width = 2 * len(_LETTERS) // (2 * edits + 1)
+    parts = F.expr(f"transform(sequence(0, {2 * edits}), i -> xxhash64(key, i, shiftright(letters, i * {width}) & {(1 << width) - 1}L))")
+    met = met.join(texts.select("hash", "letters"), "hash").select("hash", "letters", "at", F.explode(parts).alias("key"))
+    pairs = met.where(f"at <= {edits}").alias("x").join(met.alias("y"), F.expr(
         f"x.key = y.key and x.hash != y.hash and bit_count(x.letters ^ y.letters) <= {2 * edits}"))
     pairs = stage_table(pairs.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash"))).distinct()
-    texts = stage_table(join_small(lines, wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
     both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("left")), "a").join(
         texts.select(F.col("hash").alias("b"), F.col("line").alias("right")), "b")
     return both.where(edit_distance("left", "right", edits) <= edits).select("a", "b")
@@ -122,7 +136,7 @@ def _copies(texts: DataFrame, repeated: DataFrame, copy_percent: int) -> DataFra
 
     ``texts`` has (finger, text), ``repeated`` the numbers, characters and main holder of each document's repeated lines.
     """
-    found = join_small(texts, repeated, "finger")
+    found = join_small(texts, repeated, "finger", weight=_WEIGHT)
     much = F.expr(f"chars * 100 > {copy_percent} * length(text)")
     large = stage_table(found.where(much).select("finger", "holder", "mostly").distinct(), "line-copies")
     # A holder that is largely repeated itself may lose most of its text, so nothing is left whole for its sake.
@@ -130,7 +144,7 @@ def _copies(texts: DataFrame, repeated: DataFrame, copy_percent: int) -> DataFra
     parts = pairs.groupBy("holder").agg(F.expr(f"1 + count(*) div {COPIES}").alias("parts"))
     pairs = stage_table(pairs.join(parts, "holder").withColumn("part", F.expr("pmod(hash(finger), parts)")), "line-copies")
     holders = pairs.select(F.col("holder").alias("finger"), "parts").distinct()
-    kept = join_small(join_small(texts, holders, "finger").dropDuplicates(["finger"]), repeated.select("finger", "repeated"), "finger", "left")
+    kept = join_small(join_small(texts, holders, "finger").dropDuplicates(["finger"]), repeated.select("finger", "repeated"), "finger", "left", _WEIGHT)
     kept = kept.select(F.col("finger").alias("holder"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
                        F.when(F.col("repeated").isNull(), F.col("text")).otherwise(_without(F.col("text"), "repeated")).alias("kept"))
     whole = join_small(texts, pairs.select("finger", "holder", "part"), "finger").dropDuplicates(["finger"])
@@ -160,7 +174,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = join_small(places, groups.withColumnRenamed("node", "hash"), "hash", "left")
     places = stage_table(places.select("id", "finger", "at", "chars", F.coalesce("component", "hash").alias("line")), "line-places")
     first = places.groupBy("line").agg(F.min(F.struct("id", "finger", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = places.join(first, "line").where("struct(id, finger, at) != first").groupBy("finger", F.col("first.finger").alias("holder")).agg(
+    repeated = join_small(places, first, "line").where("struct(id, finger, at) != first").groupBy("finger", F.col("first.finger").alias("holder")).agg(
         F.collect_list("at").alias("repeated"), F.sum("chars").alias("chars"))
     repeated = repeated.groupBy("finger").agg(
         F.flatten(F.collect_list("repeated")).alias("repeated"), F.sum("chars").alias("chars"),
@@ -169,7 +183,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     copies = _copies(docs.select(finger.alias("finger"), F.col(text_col).alias("text")), repeated, copy_percent)
     repeated = stage_table(repeated.select("finger", "repeated").join(copies.withColumn("copy", F.lit(True)), "finger", "left"), "repeated-lines")
     rows = docs.select(F.struct("*").alias("row"), finger.alias("finger"))
-    rows = join_small(rows, repeated, "finger", "left")
+    rows = join_small(rows, repeated, "finger", "left", _WEIGHT)
     text = F.col("row").getField(text_col)
     drops = F.col("repeated").isNotNull() & F.col("copy").isNull()
     added = {"n_lines": F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))), "n_repeated": F.coalesce(F.size("repeated"), F.lit(0)),

@@ -288,3 +288,11 @@ def test_only_letters_make_a_language(spark):
     model = language.train(spark.createDataFrame([("le chat est là", "fr"), ("the cat is here", "en")] * 3, "text string, lang string"))
     got = language.predict(spark.createDataFrame([("½ ² ③ 12",), ("_",), ("là",)], "text string"), model)
     assert [row.lang_pred == "und" for row in got.collect()] == [True, True, False]
+
+
+def test_lines_of_one_template_are_told_apart(spark):
+    r = random.Random(6)
+    made = ["This report was made for the customer and month named here: " + "".join(r.choices("abcdefghijklmnopqrstuvwxyz ", k=40)) for _ in range(4000)]
+    edited = [x[:70] + "#" + x[70:-1] for x in made[:5]]
+    rows = spark.createDataFrame([(k, x) for k, x in enumerate(made + edited)], "hash long, line string")
+    assert {tuple(x) for x in lines.similar_lines(rows).collect()} == {(k, 4000 + k) for k in range(5)}
