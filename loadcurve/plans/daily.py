@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcurve.operators import daily, shapes
+from loadcurve.operators import daily, series, shapes
 from loadcurve.plans.curves import classified_messages, point_lookup
 from loadcurve.sources.tables import MeterTables
 
 FIRST_DAY, LAST_DAY = dt.date(2026, 3, 1), dt.date(2026, 5, 31)
+FORECAST_DAY, FORECAST_DAYS = dt.date(2026, 5, 18), 14
 
 
 def area_voltage_violations(spark: SparkSession, base_dir: str, lower: float = daily.LOWER_VOLTS,
@@ -43,3 +44,13 @@ def meter_load_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_load_shapes(spark: SparkSession, base_dir: str, groups: int = shapes.GROUPS) -> DataFrame:
     """The typical load shape of every meter's daily active-power curve."""
     return shapes.typical_shapes(daily.power_curves(classified_messages(spark, base_dir)), groups)
+
+
+def estimate_missing_readings(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
+    """An estimate for every quarter hour for which a meter's active power has no usable reading."""
+    return series.estimate_missing_readings(daily.power_curves(classified_messages(spark, base_dir)), first, last)
+
+
+def meter_load_forecast(spark: SparkSession, base_dir: str, first: dt.date = FORECAST_DAY, days: int = FORECAST_DAYS) -> DataFrame:
+    """The active power expected of every meter in the coming days, beside what was read then."""
+    return series.forecast_load(daily.power_curves(classified_messages(spark, base_dir)), first, days)

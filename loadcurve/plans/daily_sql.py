@@ -81,3 +81,21 @@ splits AS (
 )
 SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY round(strength, 12) DESC, change_day) AS rn FROM splits) WHERE rn = 1
 """
+
+ESTIMATE_MISSING_READINGS = "WITH " + _DAILY_CTE + """,
+grid AS (
+  SELECT m.meter_id, c.day, CAST(r.i AS INT) AS slot, CAST(c.day - DATE '2026-03-01' AS BIGINT) * 96 + r.i AS t
+  FROM (SELECT DISTINCT meter_id FROM dated WHERE kind = 'power' AND measure = 'PAP' AND own_day BETWEEN '2026-03-01' AND '2026-05-31') m
+  CROSS JOIN (SELECT CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-05-31', INTERVAL 1 DAY)) AS DATE) AS day) c CROSS JOIN range(0, 96) AS r(i)
+),
+found AS (
+  SELECT g.*, k.v, max(CASE WHEN k.v IS NOT NULL THEN t END) OVER (PARTITION BY g.meter_id ORDER BY t) AS a,
+         min(CASE WHEN k.v IS NOT NULL THEN t END) OVER (PARTITION BY g.meter_id ORDER BY t DESC) AS b,
+         avg(k.v) OVER (PARTITION BY g.meter_id, g.slot ORDER BY g.t RANGE BETWEEN 1344 PRECEDING AND 1344 FOLLOWING) AS usual
+  FROM grid g LEFT JOIN kw k ON g.meter_id = k.meter_id AND g.day = k.day AND g.slot = k.slot
+)
+SELECT f.meter_id, f.day, f.slot, CASE WHEN f.b - f.a <= 9 THEN 'line' WHEN f.usual IS NOT NULL THEN 'days' ELSE 'none' END AS method,
+       CASE WHEN f.b - f.a <= 9 THEN x.v + (y.v - x.v) * (f.t - f.a) / (f.b - f.a) ELSE f.usual END AS estimate_kw
+FROM found f LEFT JOIN found x ON x.meter_id = f.meter_id AND x.t = f.a LEFT JOIN found y ON y.meter_id = f.meter_id AND y.t = f.b
+WHERE f.v IS NULL
+"""

@@ -12,6 +12,7 @@ JOBS = {
     "meter_outages": (daily.meter_outages, daily_sql.METER_OUTAGES),
     "meter_area_voltage_fit": (daily.meter_area_voltage_fit, daily_sql.METER_AREA_VOLTAGE_FIT),
     "curve_day_gaps": (daily.curve_day_gaps, daily_sql.CURVE_DAY_GAPS),
+    "estimate_missing_readings": (daily.estimate_missing_readings, daily_sql.ESTIMATE_MISSING_READINGS),
     "meter_load_changes": (daily.meter_load_changes, daily_sql.METER_LOAD_CHANGES),
     "latest_cell_version": (store.latest_cell_version, store_sql.LATEST_CELL_VERSION),
     "group_wide_rows": (store.group_wide_rows_job, store_sql.GROUP_WIDE_ROWS),
