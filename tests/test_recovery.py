@@ -60,3 +60,23 @@ def test_lost_cells_are_written_once(spark, tables):
     assert added.count() == stored.count() - damaged.segment_versions("first-0").count() > 0
     assert state(spark, damaged, rejects) == expected
     assert damaged.segment_versions(recovery.recover_lost_writes(spark, tables.curve_messages(), whole, damaged)).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_changed_cells_of_partly_stored_messages_are_written_again(spark, tables, monkeypatch, limit):
+    """Also if too many messages are damaged to name them to every task."""
+    monkeypatch.setattr(recovery, "MAX_BROADCAST_POSITIONS", limit)
+    cells, rejects = ingested(spark, tables)
+    stored, damaged = cells.versions(), CellTable(spark, new_run_dir(spark, "damaged"))
+    hit = "src_offset % 3 = 1 and row_key like '%001500%'"
+    damaged.write(stored.where("src_offset % 3 != 0").withColumn("value", F.expr(f"if({hit}, 'made up', value)")), "first-0")
+    added = damaged.segment_versions(recovery.recover_lost_writes(spark, tables.curve_messages(), LookupSource.from_tables(tables), damaged))
+    due = stored.where(f"src_offset % 3 = 0 or {hit}")
+    assert added.count() == due.count() > 0
+    assert added.exceptAll(due).count() == 0
+
+
+def test_rejects_of_a_month_lie_in_few_files(spark, tables):
+    _, rejects = ingested(spark, tables, "mped_id % 3 != 0")
+    files = spark.read.parquet(rejects).groupBy("ym").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert files.agg(F.max("files")).first()[0] == 1
