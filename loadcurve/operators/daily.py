@@ -111,10 +111,18 @@ def meter_area_voltage_fit(curves: DataFrame, min_points: int = MIN_POINTS) -> D
     volts count as that much there.
     """
     placed = curves.where(F.col("city_code").isNotNull() & F.col("tg_id").isNotNull())
-    micro = F.round(F.greatest(F.lit(-1e9), F.least(F.lit(1e9), F.col("v"))) * 1e6).cast("bigint")
-    slot = Window.partitionBy(*AREA, "slot")
-    readings = _by_area(placed).withColumn("micro", micro).select(
-        "*", F.try_sum("micro").over(slot).alias("total"), F.count("*").over(slot).alias("meters"))
+
+    def micro(v: Column) -> Column:
+        return F.round(F.greatest(F.lit(-1e9), F.least(F.lit(1e9), v)) * 1e6).cast("bigint")
+
+    # Summed up over whole curves, slot by slot, so that no quarter hours are sorted or kept.
+    area = Window.partitionBy(*AREA)
+    slots = [F.get("micros", F.lit(slot)) for slot in range(READINGS_PER_CURVE)]
+    summed = placed.withColumn("micros", F.transform("values", lambda v: F.when(v.isNotNull(), micro(v)))).select(
+        "*", F.array(*[F.try_sum(v).over(area) for v in slots]).alias("totals"), F.array(*[F.count(v).over(area) for v in slots]).alias("counts"))
+    readings = summed.select(*SERIES, F.explode(F.arrays_zip(
+        F.col("values").alias("v"), F.col("micros").alias("micro"), F.col("totals").alias("total"), F.col("counts").alias("meters"))).alias("r")) \
+        .select(*SERIES, "r.*").where(F.col("v").isNotNull())
     peers = F.when(F.col("meters") > 1, (F.col("total") - F.col("micro")) / (F.col("meters") - 1) / 1e6)
     readings = readings.withColumn("peer", peers).withColumn("own", F.when(F.col("peer").isNotNull(), F.col("v")))
     fit = readings.groupBy("city_code", "tg_id", "measure", "meter_id").agg(

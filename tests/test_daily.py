@@ -70,6 +70,13 @@ def test_fit_with_the_other_meters(spark):
     assert rest == {("a2", "alone"): (0, None), ("a3", "flat"): (96, None), ("a3", "wavy"): (96, None), ("a4", "few"): (95, None), ("a4", "more"): (95, None)}
 
 
+def test_fit_sums_up_whole_curves(spark, capsys):
+    """Quarter hours are unfolded only after the area's sums are known, so none are sorted or held."""
+    daily.meter_area_voltage_fit(daily.voltage_curves(classified(spark, [curve(0, "m1", 1)]))).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate explode") < plan.index("Window [")
+
+
 def test_gaps_of_series_with_and_without_days(spark):
     rows = [curve(0, "m1", 1), curve(2, "m1", ""), curve(None, "m1", 1), curve(None, "m2", 1), curve(9, "m3", 1), curve(1, "m4", 1, outcome="unmatched")]
     headers = spark.createDataFrame([("voltage", 1, dt.datetime(2026, 3, 2, 23), "1"), ("voltage", 1, None, "1"), ("voltage", 1, dt.datetime(2026, 3, 1), "9"),
