@@ -132,9 +132,18 @@ def source_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/landed")
 
 
+def landed_in_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed message once, in the order of arrival.
+
+    Copies of a message are equal, so they lie side by side once sorted and need no shuffle of their own.
+    """
+    order = ["arrival_ts", "kafka_partition", "kafka_offset", "topic"]
+    return MeterTables(spark, base_dir).curve_messages().orderBy(*order).dropDuplicates(order).sortWithinPartitions(*order)
+
+
 def _publish_landed(spark: SparkSession, base_dir: str, folder: str) -> None:
     # In the order of their arrival, so that a corrected curve stays later than the one it replaces.
-    records = project_message_value(MeterTables(spark, base_dir).curve_messages()).orderBy("arrival_ts", "src_partition", "src_offset")
+    records = project_message_value(landed_in_order(spark, base_dir), dedupe=False)
     publish_records(records.where(F.col("record").isNotNull()).select(F.col("record").alias("value")),
                     TOPIC, folder=folder)
 

@@ -187,3 +187,17 @@ def test_processing_time_trigger_ingests_everything(spark, data_dir):
         query.stop()
     only_a, only_b, _, _ = diff(table.current(), duck(base), curves_sql.STREAM_INGEST_CURVES)
     assert not only_a and not only_b
+
+
+def test_landed_messages_are_published_once_and_in_order(spark, capsys):
+    """Made-up records, one landed twice; sorting them is the only shuffle."""
+    from loadcurve.plans.streams import TOPIC, _publish_landed, landed_in_order
+    base = tempfile.mkdtemp(prefix="publish-")
+    hours = [5, 1, 4, 2, 3, 1]
+    rows = [("t", 0, 9 - h, dt.datetime(2026, 3, 2, h, tzinfo=dt.timezone.utc), None, f"record {h}".encode()) for h in hours]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{base}/curve_messages.parquet")
+    _publish_landed(spark, base, f"{base}/{TOPIC}")
+    published = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/{TOPIC}").orderBy("kafka_partition", "kafka_offset")
+    assert [r.msg_value.decode() for r in published.collect()] == [f"record {h}" for h in range(1, 6)]
+    landed_in_order(spark, base).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
