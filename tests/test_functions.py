@@ -97,3 +97,12 @@ def test_numeric_readings(spark):
     got = _one(spark, is_numeric_reading(F.col("v")), "v string",
                "229.47", "-1", "0.00", "", "null", "-", "NaN", "229.10\r\n", " 1", "1.", ".5")
     assert got == [True, True, True, False, False, False, False, False, False, False, False]
+
+
+def test_point_is_read_without_splitting_the_record(spark, capsys):
+    from loadcurve.operators.parse import parse_records
+    rows = [(r,) for r in ("12||", "|||", "", None, "7", "+3|x", "|5", "x|5")]
+    points = parse_records(spark.createDataFrame(rows, "record string")).select("point_id")
+    assert [r[0] for r in points.collect()] == [12, None, None, None, 7, 3, None, None]
+    points.explain()
+    assert "split(" not in capsys.readouterr().out
