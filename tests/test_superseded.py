@@ -78,3 +78,16 @@ def test_months_are_written_side_by_side(spark, table):
                                      *[F.lit(None).alias(c) for c in ("family", "qualifier", "value", "arrival_ts", "src_partition", "src_offset")])
     table.write(months.coalesce(1), "w-0")
     assert table.stored().groupBy("ym").count().where("count = 10").count() == 30
+
+
+def test_readings_are_dealt_as_text(spark, capsys):
+    """An array of short texts takes more room in a shuffle than the text they came from."""
+    marked = mark_superseded(curves(spark, (3, 1, 1, "7.5"), (3, 2, 2, "")), 2)
+    assert sorted((r["src_offset"], r["superseded"], r["readings"]) for r in marked.collect()) == [(1, True, ["7.5"] * 96), (2, None, [""] * 96)]
+    marked.explain()
+    assert "array_join(readings" in capsys.readouterr().out.split("Exchange hashpartitioning")[1]
+
+
+def test_cells_are_stored_compactly(spark, table):
+    write(table, curves(spark, (3, 1, 1, "1")), "w-0")
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(table.path).inputFiles())
