@@ -74,7 +74,7 @@ def stream_ingest_curves(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landing table through the ingest and read the table as wide rows."""
     _, table = run_ingest_stream(spark, base_dir)
-    return group_wide_rows(table.current())
+    return group_wide_rows(table.current(together=["ym", "row_key", "family"]))
 
 
 def stream_upsert_existing_store(spark: SparkSession, base_dir: str) -> DataFrame:

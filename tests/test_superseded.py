@@ -91,3 +91,13 @@ def test_readings_are_dealt_as_text(spark, capsys):
 def test_cells_are_stored_compactly(spark, table):
     write(table, curves(spark, (3, 1, 1, "1")), "w-0")
     assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(table.path).inputFiles())
+
+
+def test_wide_rows_are_grouped_with_one_shuffle(spark, table, capsys):
+    write(table, curves(spark, (3, 1, 1, "1"), (3, 2, 2, "2")), "w-0")
+    write(table, curves(spark, (3, 3, 3, "3"), (4, 1, 4, "4")), "w-1")
+    wide = group_wide_rows(table.current(together=["ym", "row_key", "family"]))
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    found = [tuple(r) for r in wide.select("ym", "cells", "entries").collect()]
+    assert sorted(found, key=str) == [("202603", {"m1": "3"}, 1)] * 96 + [("202604", {"m1": "4"}, 1)] * 96
