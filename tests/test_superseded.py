@@ -101,3 +101,15 @@ def test_wide_rows_are_grouped_with_one_shuffle(spark, table, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
     found = [tuple(r) for r in wide.select("ym", "cells", "entries").collect()]
     assert sorted(found, key=str) == [("202603", {"m1": "3"}, 1)] * 96 + [("202604", {"m1": "4"}, 1)] * 96
+
+
+def test_times_are_written_as_microseconds(spark):
+    setting = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "INT96")
+    try:
+        with _open_files(spark, 5):
+            assert spark.conf.get(setting) == "TIMESTAMP_MICROS"
+        assert spark.conf.get(setting) == "INT96"
+    finally:
+        spark.conf.set(setting, before)
