@@ -79,3 +79,12 @@ def test_copies_in_different_files_count_once(spark, data_dir):
         deduped = dedupe_messages(landed, method)
         assert deduped.count() == expected
         assert deduped.select(*POSITION).distinct().count() == expected
+
+
+def test_messages_are_not_sorted_before_the_shuffle(spark, data_dir):
+    """Copies are few, so looking for them in each file split would sort all messages for nothing."""
+    from loadcurve.operators.parse import dedupe_messages
+    messages = MeterTables(spark, os.path.join(data_dir, "odd")).curve_messages()
+    plan = dedupe_messages(messages)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "SortAggregate" in above and "Aggregate" not in below and "Sort " not in below

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators.cells import build_cells, group_wide_rows, latest_versions, mark_superseded
+from loadcurve.schemas import CELL_SCHEMA
 from loadcurve.session import new_run_dir
 from loadcurve.sinks.cells import CellTable, _open_files
 
@@ -88,6 +89,25 @@ def test_readings_are_dealt_as_text(spark, capsys):
     assert "array_join(readings" in capsys.readouterr().out.split("Exchange hashpartitioning")[1]
 
 
+def test_readings_may_come_as_text(spark):
+    sent = curves(spark, (3, 1, 1, "7.5"), (3, 2, 2, ""))
+    text = sent.withColumn("readings", F.array_join("readings", "|"))
+    assert sorted(mark_superseded(text, 2).collect(), key=str) == sorted(mark_superseded(sent, 2).collect(), key=str)
+
+
+def test_current_cells_are_not_sorted_before_the_shuffle(spark, table, capsys):
+    """A task reads whole file splits, whose sort would spill; after the shuffle its share is small."""
+    write(table, curves(spark, (3, 1, 1, "1"), (3, 2, 2, "2")), "w-0")
+    write(table, curves(spark, (3, 3, 3, "3")), "w-1")
+    free = [("202603", key, "data", "m1", value, dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc), None, None)
+            for key, value, day in (("free", "5", 1), ("free", "6", 2), ("free.000001", "7", 1), ("free.000002", "8", 1))]
+    table.import_cells(spark.createDataFrame(free, CELL_SCHEMA))
+    assert current(table) == {("202603", "3"): 96, ("202603", "6"): 1, ("202603", "7"): 1, ("202603", "8"): 1}
+    table.current().explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "SortAggregate" in above and "Aggregate" not in below and "Sort " not in below
+
+
 def test_cells_are_stored_compactly(spark, table):
     write(table, curves(spark, (3, 1, 1, "1")), "w-0")
     assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(table.path).inputFiles())
