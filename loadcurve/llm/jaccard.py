@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..session import stage_table
+from ..session import small_batches, stage_table
 from .components import connected_components, join_small
 from .shingles import SHINGLE_WORDS, shingle_sets
 
@@ -194,6 +194,12 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col).cast("long"), text_col).alias("finger"),
                        F.col(text_col).alias("text"))
+    with small_batches(docs.sparkSession):
+        return _groups(docs, size, percent, cells)
+
+
+def _groups(docs: DataFrame, size: int, percent: int, cells: int) -> DataFrame:
+    """All steps of ``ngram_groups``; those that hand texts to Python are staged, so they have run when it returns."""
     rows = stage_table(_incidence(docs, size, percent, _frequencies(docs, size, cells)), "incidence")
 
     # First block: columns that hold at least two rows, each with its hub.

@@ -16,6 +16,8 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 # Bytes of text handled at once; bounds a task's temporary arrays to about 40 times this.
 CHUNK_BYTES = 1 << 20
+# Sets need no more at once, and the powers they are made with take up to 32 times this.
+SET_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -88,7 +90,7 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.nda
     """The sorted distinct shingle hashes of each value of a string column."""
     data, start, end = text_column(column)
     weights = np.array([pow(_SHINGLE_BASE, k, 1 << 64) for k in range(size)], dtype=np.uint64)
-    for first, last in chunks(start, end):
+    for first, last in chunks(start, end, SET_BYTES):
         base = start[first]
         # A separator between texts keeps the last word of one apart from the first of the next.
         lengths = end[first:last] - start[first:last]

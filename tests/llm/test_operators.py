@@ -46,6 +46,16 @@ def sets(text, size=5):
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} - {()}
 
 
+def test_near_copies_hand_few_texts_at_once_to_python(spark, monkeypatch):
+    """10,000 whole texts in one batch take hundreds of MB of an executor."""
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, stage = spark.conf.get(name), jaccard.stage_table
+    monkeypatch.setattr(jaccard, "stage_table", lambda df, label: seen.append(int(spark.conf.get(name))) or stage(df, label))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
+    assert {r["component_id"] for r in jaccard.ngram_groups(docs).collect()} == {1}
+    assert set(seen) == {1_000} and spark.conf.get(name) == before
+
+
 def test_ngram_groups_are_those_of_all_pairs(spark, texts):
     docs = table(spark, texts)
     rows = [(r.doc_id, sets(r.text)) for r in docs.collect()]
